@@ -92,3 +92,31 @@ def top_bottom(df: DataFrame, cohort: Sequence[str], value: str, k: int, keys: S
     else:
         out = out.drop("_size")
     return out
+
+
+def ordered_position(df: DataFrame, order: Sequence[str], position: str = "position",
+                     size: str | None = None) -> DataFrame:
+    """0-based position of every row in a total order, without a one-task sort.
+
+    Rows are range-partitioned and sorted within partitions; the generated id
+    carries the partition number (upper bits) and the row's place inside it
+    (lower 33 bits). The position is the row's place plus the row counts of
+    all earlier partitions; those counts are one row per partition, a table
+    bounded by the partition count, so it is broadcast. ``order`` must make
+    the order total (add key columns as tie-breaks). ``size`` adds the total
+    row count.
+    """
+    order = list(order)
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = sorted_rows.withColumn("_id", F.monotonically_increasing_id()) \
+        .withColumn("_part", F.shiftright(F.col("_id"), 33)) \
+        .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
+                            F.sum("_cnt").over(Window.partitionBy()).alias("_total"))
+    out = tagged.join(F.broadcast(offsets), on="_part", how="inner") \
+        .withColumn(position, (F.col("_offset") + F.col("_local")).cast("bigint"))
+    if size:
+        out = out.withColumn(size, F.col("_total").cast("bigint"))
+    return out.drop("_id", "_part", "_local", "_offset", "_cnt", "_total")

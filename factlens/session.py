@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -75,3 +76,13 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of one input table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def store_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Location of a stored result derived from one source folder.
+
+    Stored tables are kept apart per source folder (a short digest of its
+    path), so loads of different datasets never mix.
+    """
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return output_path(spark, *parts, f"source={tag}")
