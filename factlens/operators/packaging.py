@@ -63,10 +63,8 @@ def assemble_packages(spark: SparkSession, questions: DataFrame, num_packages: i
                                    .orderBy(*[F.col(c).asc_nulls_first() for c in QUESTION_KEY])) - 1)
     slot_groups = numbered.groupBy("content_def_code", "slot_num", "_group") \
         .agg(F.count(F.lit(1)).alias("_size"))
-    packages = spark.range(num_packages).withColumnRenamed("id", "package_no")
-    contents = slot_groups.select("content_def_code").distinct()
-    plan = _packages_per_content(contents, packages)
-    cands = plan.join(slot_groups, on="content_def_code", how="inner") \
+    cands = slot_groups.select(
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(num_packages - 1).cast("bigint"))).alias("package_no")) \
         .withColumn("_h", seeded_unit_hash(seed, F.col("content_def_code"), F.col("package_no"),
                                            F.col("slot_num"), F.col("_group")))
     per_slot = cands.groupBy("content_def_code", "package_no", "slot_num").agg(
@@ -96,12 +94,6 @@ def assemble_packages(spark: SparkSession, questions: DataFrame, num_packages: i
             .drop("_group", "_qn", "_size"))
 
 
-def _packages_per_content(contents: DataFrame, packages: DataFrame) -> DataFrame:
-    """Every content code x package number, as an equi-join on a constant key."""
-    return (contents.withColumn("_k", F.lit(0))
-            .join(packages.withColumn("_k", F.lit(0)), on="_k", how="inner").drop("_k"))
-
-
 # Named value formats used by question templates.
 VALUE_FORMATS: Mapping[str, str] = {
     "INT": "%.0f",

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factlens.operators import gamestats as gs
+from factlens.operators import plays as pl
+from factlens.operators.definitions import load_definitions
+from factlens.session import store_path
 from factlens.sources.tables import Tables
 
 SEASON_END = dt.date(2026, 9, 28)
@@ -75,3 +78,36 @@ def incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game days whose completed games lack play-by-play."""
     t = Tables(spark, data_dir)
     return gs.incomplete_days(t.games, t.plays)
+
+
+CATALOG_COLUMNS = ("stat_source", "stat_object", "stat_timeframe", "competition_day", "season", "team_id",
+                   "player_id", "stat_name", "stat_value", "count", "dense_rank")
+
+
+def _catalog(t: Tables) -> DataFrame:
+    season = gs.game_stats_season(t.gamelogs)
+    # Enabled statistic names of a hand-edited sheet: broadcast is bounded.
+    enabled = F.broadcast(load_definitions(t.question_defs, "sports").select("stat_name").distinct())
+    logs = (season.withColumn("stat_timeframe", F.lit("season")).withColumn("competition_day", F.lit("N/A"))
+            .unionByName(gs.game_stats_trailing_days(t.gamelogs, SEASON_END, TRAILING_DAYS))
+            .join(enabled, on="stat_name", how="left_semi")
+            .withColumn("stat_source", F.lit("GameLogs")))
+    ratios = (gs.season_ratio_stats(season, SEASON_RATIOS)
+              .withColumn("stat_timeframe", F.lit("season")).withColumn("competition_day", F.lit("N/A")))
+    situational = pl.situational_stats(pl.enrich_plays(pl.current_plays(t.plays), t.games, t.teams))
+    pbp = situational.select(
+        F.lit("PlayByPlay").alias("stat_source"), F.concat(F.lit("pbp-"), F.col("role")).alias("stat_object"),
+        F.lit("season").alias("stat_timeframe"), F.lit("N/A").alias("competition_day"), "season",
+        F.lit(None).cast("bigint").alias("team_id"), "player_id", "stat_name", "stat_value", "count",
+        "dense_rank")
+    return (logs.select(*CATALOG_COLUMNS).unionByName(ratios.select(*CATALOG_COLUMNS))
+            .unionByName(pbp.select(*CATALOG_COLUMNS)))
+
+
+def stat_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sports statistics job: every enabled statistic in one long table,
+    written partitioned by source, replacing the previous output."""
+    path = store_path(spark, data_dir, "stats")
+    _catalog(Tables(spark, data_dir)).repartition("stat_source").write.mode("overwrite") \
+        .partitionBy("stat_source").parquet(path)
+    return spark.read.parquet(path).select(*CATALOG_COLUMNS)

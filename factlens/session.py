@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_SUBDIR = "factlens"
 
@@ -86,3 +86,12 @@ def store_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return output_path(spark, *parts, f"source={tag}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Reliable checkpoints survive the loss of executors, unlike local ones.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
