@@ -88,3 +88,23 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, key: list[str], path:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
     fresh.write.mode("append").parquet(path)
+
+
+def ingest_season_feed(documents: DataFrame, path: str) -> None:
+    """Land season-total documents (one per season, feed object and team),
+    replacing the whole table each run."""
+    documents.repartition("feed_object").write.mode("overwrite").partitionBy("feed_object").parquet(path)
+
+
+def season_feed_entries(documents: DataFrame) -> DataFrame:
+    """One row per entry of the season documents; documents with no entries stay
+    as one row of NULLs."""
+    return documents.select("season", "feed_object", "last_updated_on", F.inline_outer("entries"))
+
+
+def constituent_counts(lists: DataFrame) -> DataFrame:
+    """How many fetched index membership lists name each component, most first."""
+    members = lists.select(F.inline_outer("components"))
+    return (members.where(F.col("code").isNotNull())
+            .groupBy("code", "name", "sector").agg(F.count(F.lit(1)).alias("lists"))
+            .orderBy(F.col("lists").desc(), F.col("name"), F.col("code")))
