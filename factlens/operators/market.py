@@ -38,11 +38,17 @@ def _lit_date(value) -> Column:
     return F.lit(value)
 
 
+# Among differing bars of one day, the one first in this order is kept.
+BAR_TIE_ORDER = ("open", "high", "low", "close", "adjusted_close", "volume")
+
+
 def drop_repeated_bars(bars: DataFrame) -> DataFrame:
-    """One bar per (symbol, exchange, bar_date); which of two differing copies
-    survives is unspecified. Runs in the per-instrument window, so it adds no
-    shuffle to the windows that follow."""
-    prev_date = F.lag("bar_date").over(_by_instrument())
+    """One bar per (symbol, exchange, bar_date): exact copies once, and of
+    differing copies the first by price columns (ascending, NULLs first), so
+    the choice is the same on every run. Runs in the per-instrument window,
+    so it adds no shuffle to the windows that follow."""
+    ordered = Window.partitionBy("symbol", "exchange").orderBy("bar_date", *BAR_TIE_ORDER)
+    prev_date = F.lag("bar_date").over(ordered)
     return (bars.withColumn("_prev_date", prev_date)
             .where(F.col("_prev_date").isNull() | (F.col("_prev_date") != F.col("bar_date")))
             .drop("_prev_date"))

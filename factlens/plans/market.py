@@ -133,3 +133,99 @@ def return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily-return median and 90th percentile per sector."""
     hist = mk.with_history_features(_enriched(spark, data_dir), rolling_days=())
     return mk.return_quantiles(hist)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the market jobs above.
+
+COVERED_LISTINGS_SQL = """
+SELECT code, exchange, name, type FROM symbols
+WHERE type IN ('Common Stock', 'Commodity') OR (type = 'INDEX' AND code IN ('GSPC', 'DJI', 'VIX'))
+"""
+
+INSTRUMENT_UNIVERSE_SQL = COVERED_LISTINGS_SQL
+
+# One bar per (symbol, exchange, bar_date): the first of differing copies by price columns.
+ONE_BAR_PER_DAY_SQL = """
+SELECT * FROM bars
+QUALIFY row_number() OVER (PARTITION BY symbol, exchange, bar_date
+                           ORDER BY open, high, low, close, adjusted_close, volume NULLS FIRST) = 1
+"""
+
+CLEAN_PRICES_SQL = f"""
+SELECT symbol || '.' || exchange AS code, bar_date,
+       NULLIF(open, 0) AS open, NULLIF(high, 0) AS high, NULLIF(low, 0) AS low, NULLIF(close, 0) AS close,
+       NULLIF(adjusted_close, 0) AS adj_close, volume
+FROM ({ONE_BAR_PER_DAY_SQL})
+"""
+
+ENRICH_PRICES_SQL = f"""
+WITH u AS ({COVERED_LISTINGS_SQL}), b AS ({ONE_BAR_PER_DAY_SQL})
+SELECT b.symbol || '.' || b.exchange AS code, b.bar_date,
+       NULLIF(b.open, 0) AS open, NULLIF(b.high, 0) AS high, NULLIF(b.low, 0) AS low,
+       NULLIF(b.close, 0) AS close, NULLIF(b.adjusted_close, 0) AS adj_close, b.volume,
+       b.symbol, b.exchange, u.name, u.type, c.sector, c.is_dji, c.is_snp, c.market_cap_mln AS market_cap
+FROM b JOIN u ON b.symbol = u.code AND b.exchange = u.exchange
+LEFT JOIN companies c ON c.symbol = b.symbol AND c.exchange = b.exchange
+"""
+
+PREVIOUS_CLOSE_SQL = f"""
+WITH e AS ({ENRICH_PRICES_SQL}),
+p AS (SELECT code, bar_date, adj_close, LAG(adj_close) OVER (PARTITION BY code ORDER BY bar_date) AS prev_adj_close
+      FROM e)
+SELECT code, bar_date, adj_close, prev_adj_close,
+       CASE WHEN prev_adj_close = 0 THEN NULL ELSE (adj_close / prev_adj_close - 1) * 100 END AS daily_gain_pct
+FROM p
+"""
+
+ROLLING_FEATURES_SQL = f"""
+WITH e AS ({ENRICH_PRICES_SQL})
+""" + "\nUNION ALL\n".join(
+    f"""SELECT code, bar_date, {n} AS rolling_days,
+       round(avg(adj_close) OVER w, 3) AS close_avg, round(stddev_pop(adj_close) OVER w, 3) AS close_std,
+       CAST(sum(volume) OVER w AS BIGINT) AS volume_sum
+FROM e WINDOW w AS (PARTITION BY code ORDER BY bar_date ROWS BETWEEN {n} PRECEDING AND CURRENT ROW)"""
+    for n in mk.DEFAULT_ROLLING_DAYS)
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH e AS ({ENRICH_PRICES_SQL}),
+l AS (SELECT *, max(bar_date) OVER (PARTITION BY code) AS last_date FROM e)
+SELECT code, bar_date, open, high, low, close, adj_close, volume, symbol, sector, market_cap
+FROM l WHERE bar_date = last_date AND last_date >= DATE '{AS_OF.isoformat()}' - INTERVAL 1 MONTH
+"""
+
+SELECT_FUNDAMENTALS_SQL = """
+SELECT symbol, exchange, name, sector, coalesce(is_dji, false) AS is_dji,
+       coalesce(market_cap_mln, 0) AS market_cap_mln, coalesce(pe_ratio, 0) AS pe_ratio,
+       coalesce(week52_low, 0) AS week52_low, coalesce(week52_high, 0) AS week52_high,
+       coalesce(trend_value, 0) AS trend_value
+FROM companies WHERE market_cap_mln > 1000 AND is_snp
+"""
+
+SLICE_PRICES_SQL = f"""
+SELECT symbol, exchange, bar_date, close, adjusted_close, volume FROM bars
+WHERE bar_date BETWEEN DATE '{AS_OF.isoformat()}' - INTERVAL 29 DAY AND DATE '{AS_OF.isoformat()}'
+"""
+
+MISSING_BAR_DAYS_SQL = """
+WITH cal AS (SELECT DISTINCT bar_date AS d FROM bars WHERE symbol = 'GSPC'),
+spans AS (SELECT symbol, exchange, min(bar_date) AS lo, max(bar_date) AS hi FROM bars
+          WHERE symbol <> 'GSPC' GROUP BY symbol, exchange)
+SELECT s.symbol, s.exchange, cal.d AS missing_date
+FROM spans s JOIN cal ON cal.d BETWEEN s.lo AND s.hi
+WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.symbol = s.symbol AND b.exchange = s.exchange AND b.bar_date = cal.d)
+"""
+
+# Engines may disagree in the last rounded digit of a deviation, so this one
+# is compared with a tolerance of one unit in the third decimal.
+TOLERANT_SQL = {"rolling_features": ROLLING_FEATURES_SQL}
+
+REFERENCE_SQL = {
+    "instrument_universe": INSTRUMENT_UNIVERSE_SQL,
+    "clean_prices": CLEAN_PRICES_SQL,
+    "enrich_prices": ENRICH_PRICES_SQL,
+    "previous_close": PREVIOUS_CLOSE_SQL,
+    "latest_snapshot": LATEST_SNAPSHOT_SQL,
+    "select_fundamentals": SELECT_FUNDAMENTALS_SQL,
+    "slice_prices": SLICE_PRICES_SQL,
+    "missing_bar_days": MISSING_BAR_DAYS_SQL,
+}

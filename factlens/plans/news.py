@@ -81,3 +81,21 @@ def ticker_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label news items whose sentiment is missing with a model fitted on the rest."""
     return label_missing(Tables(spark, data_dir).news)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+NEWS_SENTIMENT_SQL = """
+WITH n AS (SELECT DISTINCT * FROM news),
+l AS (SELECT * FROM n QUALIFY dense_rank() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+a AS (SELECT *, date_diff('day', CAST(try_strptime(substr(published, 6, 11), '%d %b %Y') AS DATE),
+                          CAST(fetched_at AS DATE)) AS age FROM l)
+SELECT symbol, count(*) AS count, count_if(sentiment = 'Positive') AS positive,
+       count_if(sentiment = 'Negative') AS negative, count_if(sentiment = 'Neutral') AS neutral,
+       coalesce(sum(CASE sentiment WHEN 'Positive' THEN 1.0 WHEN 'Negative' THEN -1.0 WHEN 'Neutral' THEN 0.0 END
+                    * CASE WHEN age IS NULL THEN NULL WHEN age <= 3 THEN 1.0 WHEN age <= 7 THEN 0.5 WHEN age <= 14 THEN 0.25
+                           WHEN age <= 30 THEN 0.125 ELSE 0.05 END)::DOUBLE, 0.0) AS weighted
+FROM a GROUP BY symbol
+"""
+
+REFERENCE_SQL = {"news_sentiment": NEWS_SENTIMENT_SQL}

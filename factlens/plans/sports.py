@@ -111,3 +111,77 @@ def stat_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     _catalog(Tables(spark, data_dir)).repartition("stat_source").write.mode("overwrite") \
         .partitionBy("stat_source").parquet(path)
     return spark.read.parquet(path).select(*CATALOG_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the sports jobs above.
+
+# The counting statistics of the game-log feed, by group: every bigint field.
+COUNTING_FIELDS = {
+    "batting": ("at_bats", "runs", "hits", "second_base_hits", "third_base_hits", "homeruns", "runs_batted_in",
+                "batter_walks", "batter_strikeouts", "stolen_bases", "plate_appearances"),
+    "pitching": ("earned_runs", "pitcher_strikeouts", "pitcher_walks", "hits_allowed", "pitches_thrown", "wins",
+                 "losses", "saves"),
+    "fielding": ("put_outs", "assists", "errors"),
+}
+
+CURRENT_ENTRIES_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM gamelogs)
+QUALIFY row_number() OVER (PARTITION BY feed_object, game.id, team.id, player.id
+                           ORDER BY last_updated_on DESC) = 1
+"""
+
+GAME_STATS_SEASON_SQL = f"""
+WITH e AS ({CURRENT_ENTRIES_SQL}),
+long AS (
+""" + "\nUNION ALL\n".join(
+    f"""  SELECT feed_object AS stat_object, season, team.id AS team_id, player.id AS player_id,
+         '{name}' AS stat_name, round(CAST(sum(stats.{group}.{name}) AS DOUBLE), 2) AS stat_value,
+         count_if(stats.{group}.{name} > 0) AS count
+  FROM e GROUP BY ALL"""
+    for group, names in COUNTING_FIELDS.items() for name in names) + """
+)
+SELECT stat_object, season, team_id, player_id, stat_name, stat_value, count,
+       CAST(dense_rank() OVER (PARTITION BY stat_object, season, stat_name ORDER BY stat_value DESC) AS INTEGER)
+         AS dense_rank
+FROM long WHERE stat_value > 0
+"""
+
+SPORTS_TOP_LISTS_SQL = f"""
+WITH s AS ({GAME_STATS_SEASON_SQL}),
+r AS (SELECT stat_object, season, team_id, player_id, stat_name, stat_value,
+             CAST(rank() OVER (PARTITION BY stat_object, season, stat_name ORDER BY stat_value DESC) AS INTEGER)
+               AS top_rank,
+             CAST(rank() OVER (PARTITION BY stat_object, season, stat_name ORDER BY stat_value ASC) AS INTEGER)
+               AS bottom_rank,
+             count(*) OVER (PARTITION BY stat_object, season, stat_name) AS objects_count
+      FROM s)
+SELECT stat_object, season, team_id, player_id, stat_name, stat_value, top_rank, bottom_rank,
+       CASE WHEN top_rank <= 5 THEN 'TOP' ELSE 'BOTTOM' END AS top_bottom, objects_count
+FROM r WHERE top_rank <= 5 OR bottom_rank <= 5
+"""
+
+MISSING_GAMELOG_DAYS_SQL = """
+WITH done AS (SELECT id, season, game_date FROM games WHERE upper(trim(played_status)) = 'COMPLETED'),
+objs AS (SELECT unnest(['team', 'player']) AS feed_object)
+SELECT DISTINCT o.feed_object, d.season, d.game_date AS game_day
+FROM done d CROSS JOIN objs o
+WHERE NOT EXISTS (
+  SELECT 1 FROM gamelogs g JOIN done d2 ON g.game.id = d2.id
+  WHERE g.feed_object = o.feed_object AND d2.game_date = d.game_date AND d2.season = d.season)
+"""
+
+ATTACH_DISPLAY_NAMES_SQL = f"""
+WITH s AS ({GAME_STATS_SEASON_SQL})
+SELECT s.*, trim(t.city) || ' ' || trim(t.team_name) AS team_name,
+       CASE WHEN s.player_id IS NULL THEN trim(t.city) || ' ' || trim(t.team_name)
+            ELSE p.first_name || ' ' || p.last_name || ' (' || trim(t.city) || ' ' || trim(t.team_name) || ')'
+       END AS display_name
+FROM s LEFT JOIN teams t ON t.id = s.team_id LEFT JOIN players p ON p.id = s.player_id
+"""
+
+REFERENCE_SQL = {
+    "game_stats_season": GAME_STATS_SEASON_SQL,
+    "sports_top_lists": SPORTS_TOP_LISTS_SQL,
+    "missing_gamelog_days": MISSING_GAMELOG_DAYS_SQL,
+    "attach_display_names": ATTACH_DISPLAY_NAMES_SQL,
+}

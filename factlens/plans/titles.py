@@ -34,3 +34,20 @@ def export_question_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     path = store_path(spark, data_dir, "title_question_catalog_csv")
     catalog.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return catalog
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+TITLE_QUESTION_CATALOG_SQL = """
+WITH d AS (SELECT trim(stat_name) AS stat, trim(stat_object) AS title_type, value1_template, value2_template,
+                  list_filter(list_transform(string_split(coalesce(question_description, ''), ','), lambda g: trim(g)),
+                              lambda g: g <> '') AS genres
+           FROM question_defs WHERE trim(domain) = 'titles'),
+g AS (SELECT stat, title_type, value1_template, value2_template,
+             unnest(CASE WHEN len(genres) = 0 THEN [NULL] ELSE genres END) AS genre FROM d)
+SELECT concat_ws('.', title_type, stat, genre) AS question_code, concat_ws('.', stat, genre) AS stat_name,
+       title_type, genre, 'Easy' AS level, value1_template, value2_template
+FROM g
+"""
+
+REFERENCE_SQL = {"title_question_catalog": TITLE_QUESTION_CATALOG_SQL}

@@ -56,3 +56,27 @@ def trending_teams_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.parquet(path)
     return stored.join(rows.select("snapshot_date").distinct(), on="snapshot_date", how="left_semi") \
         .select("snapshot_date", "item", "team_id", "avg", "std", "last", "z")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+ALIGN_TRENDS_SQL = """
+WITH latest AS (SELECT * FROM trend_points
+                QUALIFY sample_date = max(sample_date) OVER (PARTITION BY item)),
+teams AS (SELECT * FROM latest WHERE category_name = 'Baseball'),
+cal AS (SELECT DISTINCT point_date FROM teams),
+items AS (SELECT DISTINCT item FROM teams)
+SELECT i.item, c.point_date, max(t.trend) AS trend
+FROM items i CROSS JOIN cal c LEFT JOIN teams t ON t.item = i.item AND t.point_date = c.point_date
+GROUP BY i.item, c.point_date
+"""
+
+TREND_ZSCORE_SQL = f"""
+WITH a AS ({ALIGN_TRENDS_SQL}),
+cut AS (SELECT min(point_date) AS d FROM (SELECT DISTINCT point_date FROM a ORDER BY point_date DESC LIMIT 3)),
+s AS (SELECT item, avg(trend) AS avg, stddev_samp(trend) AS std,
+             avg(CASE WHEN point_date >= (SELECT d FROM cut) THEN trend END) AS last FROM a GROUP BY item)
+SELECT item, avg, std, last, CASE WHEN std <> 0 THEN (last - avg) / std END AS z FROM s
+"""
+
+REFERENCE_SQL = {"align_trends": ALIGN_TRENDS_SQL, "trend_zscore": TREND_ZSCORE_SQL}
