@@ -46,7 +46,8 @@ def sample_questions(questions: DataFrame, n: int = 10, seed: int = 0) -> DataFr
     # One row per group: bounded by the definition catalogue.
     offsets = sizes.select(*GROUP, step.alias("_step"), offset.cast("int").alias("sampled_offset"))
     joined = questions.join(offsets, on=list(GROUP), how="inner")
-    keep = (F.col("_step") == 0) | (F.pmod(F.col("question_code_row"), F.col("_step")) == F.col("sampled_offset"))
+    remainder = F.when(F.col("_step") > 0, F.pmod(F.col("question_code_row"), F.col("_step")))
+    keep = (F.col("_step") == 0) | (remainder == F.col("sampled_offset"))
     return joined.where(keep).drop("_step")
 
 
