@@ -22,8 +22,8 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.enrich_prices(t.bars, t.symbols, t.companies)
 
 
-def _stats(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return mk.finance_stats(_enriched(spark, data_dir), as_of)
+def _stats(spark: SparkSession, data_dir: str, as_of=AS_OF, rolling_days=mk.DEFAULT_ROLLING_DAYS) -> DataFrame:
+    return mk.finance_stats(_enriched(spark, data_dir), as_of, rolling_days)
 
 
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +82,14 @@ def select_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_bottom_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default list request: 20-day close deviation, S&P members, cap 1,000 to 1e9."""
-    return mk.top_bottom_list(_stats(spark, data_dir), "close_std", "20", k=5, index="SNP",
+    return mk.top_bottom_list(_stats(spark, data_dir, rolling_days=(20,)), "close_std", "20", k=5, index="SNP",
                               cap_min=1000.0, cap_max=1e9)
 
 
 def daily_gain_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily-gain list request: S&P members with cap 1,000 to 10,000,000."""
-    return mk.top_bottom_list(_stats(spark, data_dir), "daily_gain", "1", k=5, index="SNP",
+    # Only the daily gain is asked for: no rolling windows are computed.
+    return mk.top_bottom_list(_stats(spark, data_dir, rolling_days=()), "daily_gain", "1", k=5, index="SNP",
                               cap_min=1000.0, cap_max=10_000_000.0)
 
 
