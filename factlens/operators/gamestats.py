@@ -283,3 +283,35 @@ def incomplete_days(games: DataFrame, plays: DataFrame) -> DataFrame:
         F.count_if(F.col("_has").isNull()).alias("missing"),
         F.sort_array(F.collect_list(F.struct(F.col("id"), F.col("matchname")))).alias("games"))
     return per_day.where(F.col("missing") > 0)
+
+
+def game_stats_timeframes(gamelogs: DataFrame, as_of, intervals: Sequence[int] = (7, 30),
+                          prev: int = 0) -> DataFrame:
+    """Season and trailing-window totals in one aggregation.
+
+    Every entry is tagged with ``season`` and with each trailing window its
+    game date falls in, so one shuffle serves all timeframes. Ranks are per
+    (stat_object, season, stat_timeframe, stat_name); season rows carry
+    competition_day ``N/A``.
+    """
+    if isinstance(as_of, str):
+        as_of = dt.date.fromisoformat(as_of)
+    fields = counting_stats(gamelogs)
+    frames = [F.struct(F.lit("season").alias("stat_timeframe"), F.lit("N/A").alias("competition_day"),
+                       F.lit(None).cast("date").alias("lo"), F.lit(None).cast("date").alias("hi"))]
+    for n in intervals:
+        lo, hi = as_of - dt.timedelta(days=n + prev - 1), as_of - dt.timedelta(days=prev)
+        frames.append(F.struct(F.lit(f"last{n}days").alias("stat_timeframe"),
+                               F.lit(f"{lo.isoformat()}...{hi.isoformat()}").alias("competition_day"),
+                               F.lit(lo).alias("lo"), F.lit(hi).alias("hi")))
+    entries = current_entries(gamelogs).withColumn("_gd", utc_date("game_time"))
+    tagged = entries.withColumn("_tf", F.explode(F.filter(
+        F.array(*frames), lambda w: w["lo"].isNull() | ((F.col("_gd") >= w["lo"]) & (F.col("_gd") <= w["hi"])))))
+    agg = tagged.groupBy(F.col("feed_object").alias("stat_object"), "season", "team_id", "player_id",
+                         F.col("_tf.stat_timeframe").alias("stat_timeframe"),
+                         F.col("_tf.competition_day").alias("competition_day")) \
+        .agg(*_sum_and_count(fields))
+    long = agg.select("stat_object", "season", "team_id", "player_id", "stat_timeframe", "competition_day",
+                      F.inline(_stat_entries(fields)))
+    return _finish(long, ["stat_object", "season", "stat_timeframe", "stat_name"]) \
+        .select(*SEASON_COLUMNS, "stat_timeframe", "competition_day")

@@ -85,12 +85,12 @@ CATALOG_COLUMNS = ("stat_source", "stat_object", "stat_timeframe", "competition_
 
 
 def _catalog(t: Tables) -> DataFrame:
-    season = gs.game_stats_season(t.gamelogs)
+    # Season and trailing-day totals come from one aggregation of the game logs.
+    timeframes = gs.game_stats_timeframes(t.gamelogs, SEASON_END, TRAILING_DAYS)
+    season = timeframes.where(F.col("stat_timeframe") == "season").select(*gs.SEASON_COLUMNS)
     # Enabled statistic names of a hand-edited sheet: broadcast is bounded.
     enabled = F.broadcast(load_definitions(t.question_defs, "sports").select("stat_name").distinct())
-    logs = (season.withColumn("stat_timeframe", F.lit("season")).withColumn("competition_day", F.lit("N/A"))
-            .unionByName(gs.game_stats_trailing_days(t.gamelogs, SEASON_END, TRAILING_DAYS))
-            .join(enabled, on="stat_name", how="left_semi")
+    logs = (timeframes.join(enabled, on="stat_name", how="left_semi")
             .withColumn("stat_source", F.lit("GameLogs")))
     ratios = (gs.season_ratio_stats(season, SEASON_RATIOS)
               .withColumn("stat_timeframe", F.lit("season")).withColumn("competition_day", F.lit("N/A")))
