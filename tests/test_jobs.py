@@ -116,4 +116,4 @@ def test_fused_timeframes_equal_separate_aggregations(spark, data_root):
                 .withColumn("competition_day", F.lit("N/A"))
                 .unionByName(gs.game_stats_trailing_days(logs, as_of, (7, 30))))
     fused = gs.game_stats_timeframes(logs, as_of, (7, 30)).select(*separate.columns)
-    assert sorted(separate.collect()) == sorted(fused.collect())
+    assert sorted(map(tuple, separate.collect()), key=str) == sorted(map(tuple, fused.collect()), key=str)
