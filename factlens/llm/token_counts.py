@@ -63,8 +63,8 @@ class _Counter(dict):
         self.special = regex.compile("|".join(map(regex.escape, added))) if added else None
 
     def __missing__(self, chunk: str) -> int:
-        parts = PRETOKEN.findall(chunk)
-        if len(parts) == 1:
+        parts = [] if chunk.isalpha() or chunk[1:].isalpha() and chunk[0] == " " else PRETOKEN.findall(chunk)
+        if len(parts) < 2:
             n = len(self.merges.tokenize(chunk.encode().decode("latin-1").translate(self.letters)))
         else:
             n = sum(map(self.__getitem__, parts))
