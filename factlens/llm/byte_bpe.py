@@ -63,11 +63,12 @@ class _Words(dict):
     def __init__(self, encoder: Encoder):
         super().__init__()
         self.encoder = encoder
+        self.packed = {rank: rank.to_bytes(4, "little") for rank in encoder.entries}
 
     def __missing__(self, word: str) -> bytes:
-        parts = PRETOKEN.findall(word)
-        if len(parts) == 1:
-            ids = np.array(self.encoder.encode_piece(word.encode()), "<u4").tobytes()
+        parts = [] if word.isalpha() or word[1:].isalpha() and word[0] == " " else PRETOKEN.findall(word)
+        if len(parts) < 2:
+            ids = b"".join(map(self.packed.__getitem__, self.encoder.encode_piece(word.encode())))
         else:
             ids = b"".join(map(self.__getitem__, parts))
         if len(self) < MEMORY and len(word) <= 64:
@@ -138,38 +139,50 @@ def _encoder(content: bytes) -> Encoder:
     return Encoder(content)
 
 
-def _applied(column: Column, ranks_file: str, method: str) -> Column:
+def _broadcast(ranks_file: str):
     with open(ranks_file, "rb") as file:
-        shared = SparkSession.active().sparkContext.broadcast(file.read())  # a fixed size, below 1 MB
+        return SparkSession.active().sparkContext.broadcast(file.read())  # a fixed size, below 1 MB
 
-    @F.arrow_udf("binary")
-    def convert(values: pa.Array) -> pa.Array:
-        apply = getattr(_encoder(shared.value), method)
-        return pa.array((None if v is None else apply(v) for v in (x.as_py() for x in values)), pa.binary())
-
-    return convert(column)
 
-
-def encoded(text: Column, ranks_file: str) -> Column:
+def encoded(text: Column, ranks_file: str, decode: bool = False) -> Column:
     """Token ids of a text column, packed as little-endian unsigned 32-bit integers.
 
-    ``ranks_file`` is a ``.tiktoken`` file that the driver can read. NULL stays
-    NULL; no special tokens are added or recognised.
+    The result is a struct of token_ids and decoded: with ``decode``, the bytes
+    that the ids stand for. ``ranks_file`` is a ``.tiktoken`` file that the driver
+    can read. NULL stays NULL; no special tokens are added or recognised.
     """
-    return _applied(text, ranks_file, "encode")
+    shared = _broadcast(ranks_file)
+
+    @F.arrow_udf("struct<token_ids:binary,decoded:binary>")
+    def convert(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(shared.value)
+        ids = [None if t is None else encoder.encode(t) for t in (x.as_py() for x in texts)]
+        back = [encoder.decode(i) if decode and i is not None else None for i in ids]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(back, pa.binary())], ["token_ids", "decoded"])
+
+    return convert(text)
 
 
 def decoded(ids: Column, ranks_file: str) -> Column:
-    """The bytes that a column of packed token ids stands for."""
-    return _applied(ids, ranks_file, "decode")
+    """The bytes that a column of packed token ids stands for; NULL stays NULL."""
+    shared = _broadcast(ranks_file)
+
+    @F.arrow_udf("binary")
+    def convert(packed: pa.Array) -> pa.Array:
+        encoder = _encoder(shared.value)
+        return pa.array((None if i is None else encoder.decode(i) for i in (x.as_py() for x in packed)), pa.binary())
+
+    return convert(ids)
 
 
-def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks_file: str, decode: bool = False) -> DataFrame:
     """``docs`` with token_ids (packed) and n_tokens in place of the text.
 
-    One row per input row, whatever its id; NULL counts as an empty text. Input
-    columns that have the names of the added ones are replaced.
+    With ``decode``, a column ``decoded`` has the bytes that the ids stand for, to
+    verify the round trip. One row per input row, whatever its id; NULL counts as
+    an empty text. Input columns that have the names of the added ones are replaced.
     """
-    ids = encoded(F.coalesce(F.col("text"), F.lit("")), ranks_file)
-    return (docs.withColumn("token_ids", ids).drop("text")
-            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint")))
+    out = (docs.withColumn("_coded", encoded(F.coalesce(F.col("text"), F.lit("")), ranks_file, decode)).drop("text")
+           .withColumns({"token_ids": F.col("_coded.token_ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
+           .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint")))
+    return out if decode else out.drop("decoded")

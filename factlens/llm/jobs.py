@@ -84,11 +84,10 @@ def find_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, with digests of its token ids and of the text decoded from them."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return byte_bpe.encode_documents(docs, ranks).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+    coded = byte_bpe.encode_documents(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), decode=True)
+    return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
