@@ -100,8 +100,8 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) ->
                .where(F.arrays_overlap("window", every)))
     table = spark.createDataFrame(known, "license string, step int, template array<bigint>")
     bands = lambda df, column: df.select("*", F.posexplode(_bands(F.col(column))).alias("band", "value"))
-    found = (bands(windows, "window").join(bands(table, "template"), ["step", "band", "value"])
-             .dropDuplicates(["doc_id", "license", "start"])
+    # the templates' shingles are part of the query, so their 32 bands are small enough to broadcast
+    found = (bands(windows, "window").join(F.broadcast(bands(table, "template")), ["step", "band", "value"])
              .withColumn("containment", F.size(F.array_intersect("window", "template")) / F.size("template"))
              .where(F.col("containment") >= CONTAINED)
              .withColumn("first_word", F.col("start") + F.array_min(F.transform(
