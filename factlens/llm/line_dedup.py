@@ -138,5 +138,5 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     # the bitmaps of a partition are small beside its texts, which then need no sort
     joined = docs.join(found.hint("shuffle_hash"), docs["doc_id"] == found["_id"], "left")
     names = [c for c in docs.columns if c not in ("text", "n_dropped")]
-    text = F.when(F.col("keep").isNull(), F.col("text")).otherwise(_kept_texts("text", found["keep"]))
-    return joined.select(*(docs[c] for c in names), text.alias("text"), F.coalesce("_n", F.lit(0)).alias("n_dropped"))
+    text = F.when(found["keep"].isNull(), docs["text"]).otherwise(_kept_texts(docs["text"], found["keep"]))
+    return joined.select(*(docs[c] for c in names), text.alias("text"), F.coalesce(found["_n"], F.lit(0)).alias("n_dropped"))

@@ -109,8 +109,9 @@ def apply_quality(docs: DataFrame, host: str = "source", max_documents: int = 10
     """
     verdicts = (quality_verdicts(docs, host, max_documents, min_left)
                 .groupBy(F.col("doc_id").alias("_id")).agg(F.min("kept").alias("_kept"), F.first("boilerplate").alias("_drop")))
-    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
-        F.col("_drop"), F.xxhash64(F.col(host), F.lower(F.btrim(line, F.lit(_BLANKS))))))
-    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    return (docs.join(verdicts, docs["doc_id"].eqNullSafe(verdicts["_id"])).where("_kept")
-            .withColumn("text", text).select(*docs.columns))
+    drop = verdicts["_drop"]
+    left = F.filter(F.split(docs["text"], "\n"), lambda line: ~F.array_contains(
+        drop, F.xxhash64(docs[host], F.lower(F.btrim(line, F.lit(_BLANKS))))))
+    text = F.when(drop.isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
+    return (docs.join(verdicts, docs["doc_id"].eqNullSafe(verdicts["_id"])).where(verdicts["_kept"])
+            .select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns)))

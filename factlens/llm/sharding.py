@@ -56,7 +56,18 @@ def edited_map(sizes: dict[int, int], shards: int, before: dict[int, int] | None
     for slot in sorted(waiting, key=lambda s: (-sizes[s], s)):
         size, shard = emptiest[0]
         held[shard].append(slot)
+        load[shard] += sizes[slot]
         heapq.heapreplace(emptiest, (size + sizes[slot], shard))
+    while True:  # each move narrows the gap between the fullest and the emptiest shard
+        full, empty = max(load, key=load.get), min(load, key=load.get)
+        gap = load[full] - load[empty]
+        slot = min(held[full], key=lambda s: (abs(sizes[s] - gap / 2), s), default=None)
+        if gap <= mean * tolerance or slot is None or sizes[slot] >= gap:
+            break
+        held[full].remove(slot)
+        held[empty].append(slot)
+        load[full] -= sizes[slot]
+        load[empty] += sizes[slot]
     return {slot: shard for shard, slots in held.items() for slot in slots}
 
 
