@@ -240,7 +240,7 @@ def attach_display_names(stats: DataFrame, teams: DataFrame, players: DataFrame)
     names = players.select(F.col("id").alias("player_id"),
                            F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("_player"))
     out = stats.join(team_names(teams), on="team_id", how="left").join(names, on="player_id", how="left")
-    display = F.when(F.col("player_id").isNull(), F.col("team_name")) \
+    display = F.when(F.col("stat_object") == "team", F.col("team_name")) \
         .otherwise(F.concat(F.col("_player"), F.lit(" ("), F.col("team_name"), F.lit(")")))
     return out.withColumn("display_name", display).drop("_player")
 

@@ -242,20 +242,19 @@ def on_latest_date(rows: DataFrame, cohort: Sequence[str], date_col: str = "stat
 
 
 def list_members(rows: DataFrame, cohort: Sequence[str], k: int = 5) -> DataFrame:
-    """Top/bottom k of screened statistic rows (k capped at 10), ties included."""
-    k = max(1, min(int(k), MAX_LIST_SIZE))
+    """Top/bottom k of screened statistic rows, ties included."""
     return top_bottom(rows, cohort=cohort, value="stat_value", k=k, keys=["symbol", "exchange"])
 
 
 def top_bottom_list(stats: DataFrame, stat_name: str, rolling_days: str, *, k: int = 5,
                     sector: str | None = None, index: str | None = "SNP", cap_min: float | None = 1000.0,
                     cap_max: float | None = 1e9) -> DataFrame:
-    """The list request: screen, keep the latest date, rank both ends."""
+    """The list request, of ten members an end at most: screen, keep the latest date, rank both ends."""
     screened = screen(stats, stat_name=stat_name, rolling_days=rolling_days, sector=sector,
                       index=index, cap_min=cap_min, cap_max=cap_max)
     cohort = ["stat_name", "stat_rolling_days"]
     latest = on_latest_date(screened.where(F.col("stat_value").isNotNull()), cohort)
-    return list_members(latest, cohort, k).select(*LIST_COLUMNS)
+    return list_members(latest, cohort, max(1, min(int(k), MAX_LIST_SIZE))).select(*LIST_COLUMNS)
 
 
 def slice_prices(bars: DataFrame, symbols: Sequence[str] = (), days: int = 30, to_date=None) -> DataFrame:

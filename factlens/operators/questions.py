@@ -174,7 +174,7 @@ def side_names(questions: DataFrame, teams: DataFrame, players: DataFrame) -> Da
     for i in ("1", "2"):
         out = (out.join(team, F.col(f"team_id_{i}") == F.col("_tid"), "left")
                .join(person, F.col(f"player_id_{i}") == F.col("_pid"), "left"))
-        name = F.when(F.col(f"player_id_{i}").isNull(), F.col("_tname")) \
+        name = F.when(F.col("stat_object") == "team", F.col("_tname")) \
             .otherwise(F.concat(F.col("_pname"), F.lit(" ("), F.col("_tname"), F.lit(")")))
         out = out.withColumn(f"name_{i}", name).drop("_tid", "_tname", "_pid", "_pname")
     return out

@@ -24,7 +24,7 @@ def value_ranks(df: DataFrame, cohort: Sequence[str], value: str, *, dense: str
                 max_value: str | None = None, value_count: str | None = None) -> DataFrame:
     """Attach ranks (by ``value`` descending) and cohort statistics to every row.
 
-    Rows with a NULL value are dropped. ``dense`` -> dense rank, ``rank`` ->
+    Rows with a NULL value are dropped; NULL in a cohort key is a cohort of its own. ``dense`` -> dense rank, ``rank`` ->
     rank with gaps, ``count`` -> rows in the cohort, ``min_value``/``max_value``
     -> cohort extremes, ``value_count`` -> rows sharing the row's value.
     """
@@ -47,8 +47,13 @@ def value_ranks(df: DataFrame, cohort: Sequence[str], value: str, *, dense: str
         cols.append(F.max(value).over(whole).alias(max_value))
     if value_count:
         cols.append(F.col("_n").cast("bigint").alias(value_count))
-    ranks = distinct.select(*cohort, value, *cols)
-    return rows.join(ranks, on=[*cohort, value], how="inner")
+    ranks = distinct.select(*(F.col(c).alias(f"_of_{c}") for c in (*cohort, value)), *cols)
+    same = F.col(value) == F.col(f"_of_{value}")
+    for c in cohort:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    payload = [c for c in rows.columns if c not in (*cohort, value)]
+    added = [c for c in ranks.columns if c not in {f"_of_{x}" for x in (*cohort, value)}]
+    return rows.join(ranks, same).select(*cohort, value, *payload, *added)
 
 
 def top_bottom(df: DataFrame, cohort: Sequence[str], value: str, k: int, keys: Sequence[str],

@@ -44,9 +44,9 @@ def align_trends(points: DataFrame, category: str = TEAM_CATEGORY) -> DataFrame:
 
 def trend_zscore(aligned: DataFrame, roll: int = 3) -> DataFrame:
     """(mean of the last ``roll`` calendar dates - mean) / sample deviation, per item."""
-    days = aligned.select("point_date").distinct()
+    days = aligned.select("point_date").distinct()  # with fewer than ``roll`` dates, all are recent
     cutoff = F.coalesce(
-        days.agg(F.element_at(F.sort_array(F.collect_list("point_date"), asc=False), roll)).scalar(),
+        days.agg(F.try_element_at(F.sort_array(F.collect_list("point_date"), asc=False), F.lit(roll))).scalar(),
         days.agg(F.min("point_date")).scalar())
     recent = F.col("point_date") >= cutoff
     stats = aligned.groupBy("item").agg(

@@ -38,3 +38,15 @@ def split_feed_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.groupBy(F.col("start_date").cast("date").alias("start_date"),
                            F.col("game_id").cast("bigint").alias("game_id")) \
         .agg(F.count(F.lit(1)).alias("docs"))
+
+
+def ingest_season_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the season-total documents and return their entries."""
+    path = store_path(spark, data_dir, "season_feed")
+    ingest.ingest_season_feed(Tables(spark, data_dir).season_feeds, path)
+    return ingest.season_feed_entries(spark.read.parquet(path))
+
+
+def constituent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count in how many fetched membership lists each index component stands."""
+    return ingest.constituent_counts(Tables(spark, data_dir).index_lists)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factlens.functions.columns import collapse_spaces
 from factlens.operators import market as mk
 from factlens.operators.definitions import load_definitions
-from factlens.session import output_path
+from factlens.session import store_path
 from factlens.sources.tables import Tables
 
 AS_OF = dt.date(2026, 12, 31)
@@ -65,7 +65,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFram
 def finance_stats(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """The market statistics job: computes the long statistics table, replaces
     the stored one and returns the stored rows."""
-    path = output_path(spark, "finance_stats")
+    path = store_path(spark, data_dir, "finance_stats")
     _stats(spark, data_dir, as_of).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

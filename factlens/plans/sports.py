@@ -108,7 +108,7 @@ def stat_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sports statistics job: every enabled statistic in one long table,
     written partitioned by source, replacing the previous output."""
     path = store_path(spark, data_dir, "stats")
-    _catalog(Tables(spark, data_dir)).repartition("stat_source").write.mode("overwrite") \
+    _catalog(Tables(spark, data_dir)).hint("rebalance", F.col("stat_source")).write.mode("overwrite") \
         .partitionBy("stat_source").parquet(path)
     return spark.read.parquet(path).select(*CATALOG_COLUMNS)
 
@@ -173,7 +173,7 @@ WHERE NOT EXISTS (
 ATTACH_DISPLAY_NAMES_SQL = f"""
 WITH s AS ({GAME_STATS_SEASON_SQL})
 SELECT s.*, trim(t.city) || ' ' || trim(t.team_name) AS team_name,
-       CASE WHEN s.player_id IS NULL THEN trim(t.city) || ' ' || trim(t.team_name)
+       CASE WHEN s.stat_object = 'team' THEN trim(t.city) || ' ' || trim(t.team_name)
             ELSE p.first_name || ' ' || p.last_name || ' (' || trim(t.city) || ' ' || trim(t.team_name) || ')'
        END AS display_name
 FROM s LEFT JOIN teams t ON t.id = s.team_id LEFT JOIN players p ON p.id = s.player_id

@@ -84,7 +84,8 @@ def store_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     Stored tables are kept apart per source folder (a short digest of its
     path), so loads of different datasets never mix.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return output_path(spark, *parts, f"source={tag}")
 
 

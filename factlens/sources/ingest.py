@@ -3,8 +3,8 @@
 Each job reads its feed with the declared schema, removes repeated
 deliveries, sets aside rows that cannot be right, and writes with dynamic
 partition overwrite, so a load replaces exactly the partitions it contains
-and a rerun of the same input is idempotent. Rows are clustered by the
-partition column before writing, giving one file per partition and load.
+and a rerun of the same input is idempotent. Rows are clustered by the partition
+column before writing; partitions too large for one task are split.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ PRICE_FIELDS = ("open", "high", "low", "close", "adjusted_close")
 
 def write_partitions(df: DataFrame, path: str, column: str, fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``column``, replacing only the partitions it holds."""
-    (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).format(fmt).save(path))
 
 
@@ -36,8 +36,9 @@ def bar_problems(bars: DataFrame) -> DataFrame:
 
 def ingest_bars(bars: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Land bars: one row per (symbol, exchange, bar_date), impossible rows set aside."""
-    checked = bar_problems(bars.dropDuplicates().dropDuplicates(["symbol", "exchange", "bar_date"]))
-    write_partitions(checked.where(F.col("reason").isNull()).drop("reason"), table_path, "bar_date")
+    checked = bar_problems(bars.dropDuplicates())  # before repeats go, so that an impossible copy can't push out a valid one
+    valid = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["symbol", "exchange", "bar_date"])
+    write_partitions(valid, table_path, "bar_date")
     write_partitions(checked.where(F.col("reason").isNotNull()), quarantine_path, "bar_date")
 
 
@@ -91,20 +92,29 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, key: list[str], path:
 
 
 def ingest_season_feed(documents: DataFrame, path: str) -> None:
-    """Land season-total documents (one per season, feed object and team),
-    replacing the whole table each run."""
-    documents.repartition("feed_object").write.mode("overwrite").partitionBy("feed_object").parquet(path)
+    """Land the newest season-total document of each league, season and feed
+    object, replacing the whole table each run."""
+    key = ["feed_object", "league", "season"]
+    rest = [c for c in documents.columns if c not in key]
+    newest = documents.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct("last_updated_on", "fetch_id")).alias("_d"))
+    newest.select(*key, "_d.*").write.mode("overwrite").partitionBy("feed_object").parquet(path)
 
 
 def season_feed_entries(documents: DataFrame) -> DataFrame:
-    """One row per entry of the season documents; documents with no entries stay
-    as one row of NULLs."""
-    return documents.select("season", "feed_object", "last_updated_on", F.inline_outer("entries"))
+    """One row per entry of the season documents, repeated entries once."""
+    return documents.select("feed_object", "league", "season", "last_updated_on",
+                            F.inline(F.array_distinct("totals")))
 
 
 def constituent_counts(lists: DataFrame) -> DataFrame:
-    """How many fetched index membership lists name each component, most first."""
-    members = lists.select(F.inline_outer("components"))
-    return (members.where(F.col("code").isNotNull())
-            .groupBy("code", "name", "sector").agg(F.count(F.lit(1)).alias("lists"))
-            .orderBy(F.col("lists").desc(), F.col("name"), F.col("code")))
+    """In how many fetched membership lists each index component stands, most first.
+
+    Fetches of one index and date are parts of one list; a component that stands
+    in it twice counts once. Of differing names the first in order is shown.
+    """
+    members = lists.select("index_code", "fetch_date", F.inline("components")).where(F.col("code").isNotNull())
+    once = members.groupBy("index_code", "fetch_date", "code", "exchange").agg(
+        F.min(F.initcap(F.trim("name"))).alias("name"), F.min("sector").alias("sector"))
+    return (once.groupBy("index_code", "code", "exchange")
+            .agg(F.min("name").alias("name"), F.min("sector").alias("sector"), F.count(F.lit(1)).alias("lists"))
+            .orderBy(F.col("lists").desc(), "index_code", "code", "exchange"))

@@ -2,9 +2,10 @@
 
 Each micro-batch keeps the newest document of every game it holds, drops
 games whose stored document is at least as new, indexes the rest and writes
-them to a folder named by the batch id. A retried batch overwrites its own
-folder and the stream's checkpoint records finished batches, so a run
-resumed after a stop adds nothing twice. The served index takes, for each
+them to a folder named by the batch id. A retried batch ignores and overwrites
+its own folder and the stream's checkpoint records finished batches, so a run
+resumed after a stop neither adds nor loses anything. A document without plays
+is stored as one row without a play. The served index takes, for each
 game, the plays of its newest stored document: a newer document replaces
 all plays of its game and an older one changes nothing.
 """
@@ -34,10 +35,10 @@ def _upsert_batch(table_path: str):
         docs = current_documents(batch)
         stored = _stored(spark, table_path)
         if stored is not None:
-            newest = stored.groupBy("game_id").agg(F.max("last_updated_on").alias("_stored"))
+            newest = stored.where(F.col("batch_id") != batch_id).groupBy("game_id").agg(F.max("last_updated_on").alias("_stored"))
             docs = docs.join(newest, on="game_id", how="left") \
                 .where(F.col("_stored").isNull() | (F.col("last_updated_on") > F.col("_stored"))).drop("_stored")
-        indexed = index_plays(parse_plays(docs)).join(docs.select("game_id", "last_updated_on"), on="game_id")
+        indexed = docs.select("game_id", "last_updated_on").join(index_plays(parse_plays(docs)), on="game_id", how="left")
         indexed.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
     return write
 
@@ -59,4 +60,4 @@ def served_index(spark: SparkSession, table_path: str) -> DataFrame:
     stored = spark.read.parquet(table_path)
     newest = stored.groupBy("game_id").agg(F.max("last_updated_on").alias("last_updated_on"))
     current = stored.join(newest, on=["game_id", "last_updated_on"], how="left_semi")
-    return current.dropDuplicates(["game_id", "game_play_index"]).select(*INDEX_COLUMNS)
+    return current.where("game_play_index is not null").dropDuplicates(["game_id", "game_play_index"]).select(*INDEX_COLUMNS)
