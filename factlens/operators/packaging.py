@@ -145,3 +145,14 @@ def render_questions(picked: DataFrame, definitions: DataFrame, seed: int = 0,
         format_value(F.col("value_1"), F.col("value1_template")).alias("value_1_text"),
         format_value(F.col("value_2"), F.col("value1_template")).alias("value_2_text"),
         F.lit(1).alias("correct_answer"))
+
+
+def with_package_ids(rendered: DataFrame) -> DataFrame:
+    """Add ``package_id``: content code, package number and a digest of the package's questions.
+
+    A repeated run gives the same ids; once a question changes, its package is a new one.
+    """
+    package = Window.partitionBy("content_def_code", "package_no")
+    questions = F.sort_array(F.collect_list(F.to_json(F.struct(*rendered.columns))).over(package))
+    return rendered.withColumn("package_id", F.concat_ws(
+        "-", "content_def_code", F.col("package_no").cast("string"), F.substring(F.md5(F.array_join(questions, "\n")), 1, 12)))

@@ -185,8 +185,7 @@ def quiz_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packaging job: render packages and append new ones to the package history."""
     t = Tables(spark, data_dir)
     rendered = pk.render_questions(_picked(spark, data_dir), clean_enabled(t.question_defs, "sports"), SEED)
-    packages = rendered.withColumn(
-        "package_id", F.concat_ws("-", "content_def_code", F.col("package_no").cast("string"), F.lit(str(SEED))))
+    packages = pk.with_package_ids(rendered)
     path = store_path(spark, data_dir, "quiz_packages")
     append_new_rows(spark, packages, ["package_id", "slot_num"], path)
     return spark.read.parquet(path).join(packages.select("package_id").distinct(), on="package_id",

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from factlens.operators.gamestats import attach_display_names
+from factlens.operators.packaging import with_package_ids
 from factlens.operators.ranking import value_ranks
 from factlens.operators.trends import trend_zscore
 from factlens.session import store_path
@@ -78,6 +79,16 @@ def test_place_of_a_remote_source_does_not_depend_on_the_working_folder(spark, t
     assert store_path(spark, "s3a://bucket/tables", "x") == before
 
 
+def test_changed_questions_make_a_new_package(spark):
+    ids = lambda rows: [r.package_id for r in with_package_ids(spark.createDataFrame(
+        rows, "content_def_code string, package_no int, slot_num int, question string")).orderBy("package_no", "slot_num").collect()]
+    first = ids([("c", 1, 1, "a?"), ("c", 1, 2, "b?"), ("c", 2, 1, "d?")])
+    again = ids([("c", 2, 1, "d?"), ("c", 1, 2, "b?"), ("c", 1, 1, "a?")])
+    changed = ids([("c", 1, 1, "a?"), ("c", 1, 2, "x?"), ("c", 2, 1, "d?")])
+    assert first == again and first[0] == first[1] != first[2]
+    assert changed[0] != first[0] and changed[2] == first[2]
+
+
 def test_constituents_count_once_per_list(spark):
     part = "array<struct<code:string,exchange:string,name:string,sector:string>>"
     a, b = ("A", "NYSE", "Alpha", None), ("B", "NYSE", " BETA ", "Energy")
