@@ -136,6 +136,59 @@ def game_stats_per_game(gamelogs: DataFrame) -> DataFrame:
         .select(*SEASON_COLUMNS, "game_id", "game_time")
 
 
+LOOKUP_KEYS = ("team_id", "player_id", "game_id", "stat_name")
+
+
+def lookup_game_stats(stats: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer many lookups of per-game statistics at once, each in game order.
+
+    A request has a ``request_id`` and names a ``stat_object`` (``team`` or
+    ``player``; NULL means ``team``, anything else is an error) and any of
+    ``team_id``, ``player_id``, ``game_id`` and ``stat_name``; NULL ones don't
+    filter. Requests are told apart by which fields they name (16 ways at most),
+    so a statistic row meets its requests by equal keys.
+    """
+    def named(keep, prefix: str) -> list[Column]:
+        return [F.when(F.getbit(keep, F.lit(i)) == 1, F.col(c)).alias(f"{prefix}{c}") for i, c in enumerate(LOOKUP_KEYS)]
+
+    wanted = F.coalesce(F.col("stat_object"), F.lit("team"))
+    checked = F.when(wanted.isin("team", "player"), wanted) \
+        .otherwise(F.raise_error(F.concat(F.lit("unknown stat_object: "), wanted)))
+    fields = sum((F.col(c).isNotNull().cast("int") * (1 << i) for i, c in enumerate(LOOKUP_KEYS)), F.lit(0))
+    asked = requests.select("request_id", checked.alias("_object"), fields.alias("_fields"),
+                            *[F.col(c).alias(f"_r_{c}") for c in LOOKUP_KEYS])
+    ways = asked.agg(F.collect_set("_fields")).scalar()
+    offered = stats.withColumn("_way", F.explode(ways))
+    offered = offered.select("*", *named(F.col("_way"), "_s_"))
+    same = (F.col("stat_object") == F.col("_object")) & (F.col("_way") == F.col("_fields"))
+    for c in LOOKUP_KEYS:
+        same = same & F.col(f"_s_{c}").eqNullSafe(F.col(f"_r_{c}"))
+    return offered.join(asked, same, how="inner").select("request_id", *stats.columns) \
+        .orderBy("request_id", "game_time", "game_id", "team_id", "player_id", "stat_name")
+
+
+def season_stats(documents: DataFrame) -> DataFrame:
+    """Ranked statistic rows of the newest season-total documents, averages included.
+
+    One row per team or player, statistic and value; ``count`` is the number of
+    entries that hold the value.
+    """
+    key = ["feed_object", "league", "season"]
+    newest = documents.groupBy(*key).agg(F.max("last_updated_on").alias("last_updated_on"))
+    entries = documents.join(newest, on=[*key, "last_updated_on"], how="left_semi") \
+        .select(F.col("feed_object").alias("stat_object"), "league", "season", F.inline("totals"))
+    groups = entries.schema["stats"].dataType
+    values = F.array(*[F.struct(F.lit(f.name).alias("stat_name"),
+                                F.round(F.col(f"stats.{g}.{f.name}").cast("double"), 2).alias("stat_value"))
+                       for g in STAT_GROUPS for f in groups[g].dataType.fields])
+    entity = ["stat_object", "league", "season", "team_id", "player_id", "stat_name", "stat_value"]
+    long = entries.select("stat_object", "league", "season", F.col("team.id").alias("team_id"),
+                          F.col("player.id").alias("player_id"), F.inline(values)).where(F.col("stat_value") > 0)
+    counted = long.groupBy(*entity).agg(F.count(F.lit(1)).alias("count"))
+    return value_ranks(counted, ["league", "stat_object", "season", "stat_name"], "stat_value") \
+        .select(*entity, "count", "dense_rank")
+
+
 @dataclass(frozen=True)
 class Metric:
     """A user-defined statistic: an aggregate function applied to a row expression.

@@ -10,7 +10,8 @@ per instrument is bounded by the calendar, so these partitions cannot skew.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,24 +151,87 @@ FINANCE_STATS_COLUMNS = (
     "is_dji", "is_snp", "market_cap", "stat_date", "stat_name", "stat_value", "dense_rank")
 
 
-def finance_stats(enriched: DataFrame, as_of, rolling_days: Sequence[int] = DEFAULT_ROLLING_DAYS) -> DataFrame:
+@dataclass(frozen=True)
+class MarketStat:
+    """A market statistic defined by the caller, in SQL text.
+
+    ``history`` and then ``derived`` name calculated columns over an
+    instrument's whole price history; derived ones may use those of
+    ``history``. ``value`` and ``condition`` see only the instrument's latest
+    row. Each text may hold ``{days}`` (the window length) and ``{by_date}``
+    (the window over the instrument's rows in date order). Statistics that
+    share a column name must define it alike.
+    """
+    name: str
+    rolling_days: tuple[int, ...]
+    value: str
+    condition: str = "true"
+    history: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
+
+
+BY_DATE = "PARTITION BY symbol, exchange ORDER BY bar_date"
+
+
+def close_change_pct(rolling_days: Sequence[int] = DEFAULT_ROLLING_DAYS) -> MarketStat:
+    """Change of the adjusted close against the one N rows earlier, in percent."""
+    return MarketStat(
+        "close_change_pct", tuple(rolling_days), "(try_divide(adj_close, close_before_{days}) - 1) * 100",
+        history={"close_before_{days}": "lag(adj_close, {days}) OVER ({by_date})"})
+
+
+def ytd_gain(year_start: dt.date, window: int = 10) -> MarketStat:
+    """Gain since the close before the year's first priced row, or since that
+    row when none came before. ``window`` only labels the rows."""
+    return MarketStat(
+        "ytd_gain", (window,), "(try_divide(adj_close, year_anchor) - 1) * 100",
+        history={"year_price": f"CASE WHEN bar_date >= DATE'{year_start.isoformat()}' AND adj_close IS NOT NULL "
+                               "THEN coalesce(prev_adj_close, adj_close) END"},
+        derived={"year_anchor": "first_value(year_price, true) OVER ({by_date} "
+                                "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"})
+
+
+def _calculated(stats: Sequence[MarketStat], stage: str) -> dict[str, str]:
+    """The calculated columns of one stage: name -> SQL, each once."""
+    columns: dict[str, str] = {}
+    for stat in stats:
+        for days in stat.rolling_days:
+            for name, text in getattr(stat, stage).items():
+                name, text = (t.format(days=days, by_date=BY_DATE) for t in (name, text))
+                if columns.setdefault(name, text) != text:
+                    raise ValueError(f"calculated column {name} has two definitions")
+    return columns
+
+
+def finance_stats(enriched: DataFrame, as_of, rolling_days: Sequence[int] = DEFAULT_ROLLING_DAYS,
+                  custom: Sequence[MarketStat] = (), built_in: bool = True) -> DataFrame:
     """Latest value per instrument, statistic and window length, in long form.
 
     Statistics: ``close_avg``, ``close_std`` and ``volume_sum`` per window
-    length, ``daily_gain`` (window 1). Taken on the latest-snapshot row; NULL
+    length, ``daily_gain`` (window 1), and the caller's ``custom`` ones
+    (alone with ``built_in`` off). Taken on the latest-snapshot row; NULL
     values give no row. ``dense_rank`` is 1 for every row: consumers rank
     within their own cohorts.
     """
-    wide = with_history_features(enriched, rolling_days)
+    wide = with_history_features(enriched, rolling_days if built_in else ())
+    for stage in ("history", "derived"):
+        wide = wide.select("*", *[F.expr(text).alias(name) for name, text in _calculated(custom, stage).items()])
     cutoff = F.add_months(_lit_date(as_of), -1)
     latest = wide.where((F.col("bar_date") == F.col("last_date")) & (F.col("last_date") >= cutoff))
+
+    def entry(name: str, days: int, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("stat_name"), F.lit(str(days)).alias("stat_rolling_days"),
+                        value.cast("double").alias("stat_value"))
+
     entries = []
-    for n in rolling_days:
-        for stat in ("close_avg", "close_std", "volume_sum"):
-            entries.append(F.struct(F.lit(stat).alias("stat_name"), F.lit(str(n)).alias("stat_rolling_days"),
-                                    F.col(f"{stat}_{n}").cast("double").alias("stat_value")))
-    entries.append(F.struct(F.lit("daily_gain").alias("stat_name"), F.lit("1").alias("stat_rolling_days"),
-                            F.col("daily_gain_pct").alias("stat_value")))
+    if built_in:
+        entries = [entry(stat, n, F.col(f"{stat}_{n}")) for n in rolling_days
+                   for stat in ("close_avg", "close_std", "volume_sum")]
+        entries.append(entry("daily_gain", 1, F.col("daily_gain_pct")))
+    for stat in custom:
+        for n in stat.rolling_days:
+            value, condition = (t.format(days=n, by_date=BY_DATE) for t in (stat.value, stat.condition))
+            entries.append(entry(stat.name, n, F.when(F.expr(condition), F.expr(value))))
     long = latest.select("code", "symbol", "name", "type", "sector", "exchange", "is_dji", "is_snp",
                          "market_cap", F.col("bar_date").alias("stat_date"), F.inline(F.array(*entries)))
     return (long.where(F.col("stat_value").isNotNull())
@@ -246,15 +310,21 @@ def list_members(rows: DataFrame, cohort: Sequence[str], k: int = 5) -> DataFram
     return top_bottom(rows, cohort=cohort, value="stat_value", k=k, keys=["symbol", "exchange"])
 
 
-def top_bottom_list(stats: DataFrame, stat_name: str, rolling_days: str, *, k: int = 5,
-                    sector: str | None = None, index: str | None = "SNP", cap_min: float | None = 1000.0,
-                    cap_max: float | None = 1e9) -> DataFrame:
-    """The list request, of ten members an end at most: screen, keep the latest date, rank both ends."""
+def top_bottom_lists(stats: DataFrame, *, stat_name: str | None = None, rolling_days: str | None = None, k: int = 5,
+                     sector: str | None = None, index: str | None = "SNP", cap_min: float | None = 1000.0,
+                     cap_max: float | None = 1e9) -> DataFrame:
+    """One list per statistic and window asked for (all by default), of ten
+    members an end at most: screen, keep the list's latest date, rank both ends."""
     screened = screen(stats, stat_name=stat_name, rolling_days=rolling_days, sector=sector,
                       index=index, cap_min=cap_min, cap_max=cap_max)
     cohort = ["stat_name", "stat_rolling_days"]
     latest = on_latest_date(screened.where(F.col("stat_value").isNotNull()), cohort)
-    return list_members(latest, cohort, max(1, min(int(k), MAX_LIST_SIZE))).select(*LIST_COLUMNS)
+    return list_members(latest, cohort, max(1, min(int(k), MAX_LIST_SIZE)))
+
+
+def top_bottom_list(stats: DataFrame, stat_name: str, rolling_days: str, **request) -> DataFrame:
+    """The list of one statistic and window; ``request`` as in ``top_bottom_lists``."""
+    return top_bottom_lists(stats, stat_name=stat_name, rolling_days=rolling_days, **request).select(*LIST_COLUMNS)
 
 
 def slice_prices(bars: DataFrame, symbols: Sequence[str] = (), days: int = 30, to_date=None) -> DataFrame:

@@ -20,9 +20,15 @@ from pyspark.sql import functions as F
 from factlens.operators.ranking import value_ranks
 
 COHORT = ("question_code", "stat_object", "season")
-SIDE_COLS = ("team_id", "player_id", "value", "dense_rank")
-PAIR_COLUMNS = (*COHORT, "team_id_1", "player_id_1", "value_1", "dense_rank_1",
-                "team_id_2", "player_id_2", "value_2", "dense_rank_2")
+SIDE_KEYS = ("team_id", "player_id")
+
+
+def pair_columns(cohort: Sequence[str] = COHORT, side: Sequence[str] = SIDE_KEYS) -> tuple[str, ...]:
+    """Columns of a pair: its cohort, then each side's own columns, value and rank."""
+    return (*cohort, *[f"{c}_{i}" for i in ("1", "2") for c in (*side, "value", "dense_rank")])
+
+
+PAIR_COLUMNS = pair_columns()
 
 
 def bind_questions(definitions: DataFrame, season_stats: DataFrame, timeframe: str = "season") -> DataFrame:
@@ -42,6 +48,17 @@ def bind_questions(definitions: DataFrame, season_stats: DataFrame, timeframe: s
                     "stat_value"))
 
 
+def bind_finance_questions(definitions: DataFrame, stats: DataFrame) -> DataFrame:
+    """Attach each finance definition to the market statistics it can ask about:
+    equal ``stat_name``, with the object and the window among the definition's."""
+    # Definition sheets are small, hand-edited configuration: broadcast is bounded.
+    defs = definitions.select("question_code", "stat_name", "stat_objects", "rolling_days")
+    return (stats.join(F.broadcast(defs), on="stat_name", how="inner")
+            .where(F.array_contains("stat_objects", F.col("stat_object"))
+                   & F.array_contains("rolling_days", F.col("stat_rolling_days").try_cast("int")))
+            .drop("stat_objects", "rolling_days"))
+
+
 def cohort_profile(bound: DataFrame, cohort: Sequence[str] = COHORT) -> DataFrame:
     """Dense rank, rank, size and value range of every row's cohort.
 
@@ -74,21 +91,25 @@ def trim_tail(candidates: DataFrame) -> DataFrame:
 
 
 def ranked_pairs(candidates: DataFrame, cohort: Sequence[str] = COHORT,
-                 carry: Sequence[str] = ("num_ranks", "value_range", "min_value")) -> DataFrame:
-    """Every two candidates of a cohort with different dense ranks, higher first."""
-    cohort = list(cohort)
-    side1 = candidates.select(
-        *cohort, *carry,
-        F.col("team_id").alias("team_id_1"), F.col("player_id").alias("player_id_1"),
-        F.col("stat_value").alias("value_1"), F.col("internal_dense_rank").alias("dense_rank_1"),
-        F.explode(F.sequence(F.col("internal_dense_rank") + 1,
-                             F.greatest(F.col("num_ranks"), F.col("internal_dense_rank") + 1)))
-        .alias("dense_rank_2"))
-    side2 = candidates.select(
-        *cohort,
-        F.col("team_id").alias("team_id_2"), F.col("player_id").alias("player_id_2"),
-        F.col("stat_value").alias("value_2"), F.col("internal_dense_rank").alias("dense_rank_2"))
-    return side1.join(side2, on=[*cohort, "dense_rank_2"], how="inner").select(*PAIR_COLUMNS, *carry)
+                 carry: Sequence[str] = ("num_ranks", "value_range", "min_value"),
+                 side: Sequence[str] = SIDE_KEYS, alike: Sequence[str] = ()) -> DataFrame:
+    """Every two candidates of a cohort with different dense ranks, higher first.
+
+    ``side`` names the columns that each side keeps, ``alike`` those in which
+    both sides must agree.
+    """
+    shared = [*cohort, *alike]
+
+    def one_side(i: str, *more) -> DataFrame:
+        return candidates.select(*shared, *[F.col(c).alias(f"{c}_{i}") for c in side],
+                                 F.col("stat_value").alias(f"value_{i}"),
+                                 F.col("internal_dense_rank").alias(f"dense_rank_{i}"), *more)
+
+    lower = F.explode(F.sequence(F.col("internal_dense_rank") + 1,
+                                 F.greatest(F.col("num_ranks"), F.col("internal_dense_rank") + 1)))
+    pairs = one_side("1", *carry, lower.alias("dense_rank_2")).join(one_side("2"), on=[*shared, "dense_rank_2"],
+                                                                    how="inner")
+    return pairs.select(*pair_columns(shared, side), *carry)
 
 
 def score_pairs(pairs: DataFrame) -> DataFrame:
@@ -114,7 +135,7 @@ def drop_trivial_pairs(scored: DataFrame) -> DataFrame:
 
 
 def difficulty_slots(pairs: DataFrame, num_slots: int = 5, start_slot: int | Column = 1,
-                     cohort: Sequence[str] = COHORT) -> DataFrame:
+                     cohort: Sequence[str] = COHORT, side: Sequence[str] = SIDE_KEYS) -> DataFrame:
     """Number each cohort's pairs by score and cut them into slots.
 
     ``size = max(ceil(count / (num_slots - start_slot + 1)), 2)`` and
@@ -123,9 +144,8 @@ def difficulty_slots(pairs: DataFrame, num_slots: int = 5, start_slot: int | Col
     """
     cohort = list(cohort)
     start = start_slot if isinstance(start_slot, Column) else F.lit(int(start_slot))
-    order = [F.col("question_score").asc(), F.col("team_id_1").asc_nulls_first(),
-             F.col("player_id_1").asc_nulls_first(), F.col("team_id_2").asc_nulls_first(),
-             F.col("player_id_2").asc_nulls_first()]
+    order = [F.col("question_score").asc(),
+             *[F.col(f"{c}_{i}").asc_nulls_first() for i in ("1", "2") for c in side]]
     w = Window.partitionBy(*cohort).orderBy(*order)
     counts = pairs.groupBy(*cohort).agg(F.count(F.lit(1)).alias("question_code_count"))
     out = pairs.withColumn("question_code_row", F.row_number().over(w).cast("int")) \

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factlens.session import checkpointed
+
 
 def value_ranks(df: DataFrame, cohort: Sequence[str], value: str, *, dense: str | None = "dense_rank",
                 rank: str | None = None, count: str | None = None, min_value: str | None = None,
@@ -116,6 +118,7 @@ def ordered_position(df: DataFrame, order: Sequence[str], position: str = "posit
     tagged = sorted_rows.withColumn("_id", F.monotonically_increasing_id()) \
         .withColumn("_part", F.shiftright(F.col("_id"), 33)) \
         .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+    tagged = checkpointed(tagged)  # counts and rows must see one and the same partitioning
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),

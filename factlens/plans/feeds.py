@@ -17,8 +17,8 @@ from factlens.sources.tables import Tables
 def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land bars by date without repeats; impossible rows are set aside."""
     table = store_path(spark, data_dir, "bars")
-    ingest.ingest_bars(Tables(spark, data_dir).bars, table, store_path(spark, data_dir, "bars_quarantine"))
-    return spark.read.parquet(table).select("symbol", "exchange", "bar_date", "open", "high", "low", "close",
+    ingest.ingest_bars(Tables(spark, data_dir).bars, table)
+    return ingest.landed(spark, table).select("symbol", "exchange", "bar_date", "open", "high", "low", "close",
                                             "adjusted_close", "volume")
 
 

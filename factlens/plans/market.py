@@ -15,6 +15,7 @@ from factlens.sources.tables import Tables
 
 AS_OF = dt.date(2026, 12, 31)
 PERIOD_START = dt.date(2026, 10, 1)
+CUSTOM_STATS = (mk.close_change_pct(), mk.ytd_gain(dt.date(2026, 1, 1)))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,16 @@ def finance_stats(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def custom_finance_stats(spark: SparkSession, data_dir: str, as_of=AS_OF, stats=CUSTOM_STATS) -> DataFrame:
+    """Market statistics defined by expressions: close change and year-to-date gain, or the caller's own."""
+    return mk.finance_stats(_enriched(spark, data_dir), as_of, custom=stats, built_in=False)
+
+
+def all_finance_stats(spark: SparkSession, data_dir: str, as_of=AS_OF, stats=CUSTOM_STATS) -> DataFrame:
+    """Built-in and custom market statistics, from one pass over the price history."""
+    return mk.finance_stats(_enriched(spark, data_dir), as_of, custom=stats)
+
+
 def slice_prices(spark: SparkSession, data_dir: str, symbols=(), days: int = 30, to_date=AS_OF) -> DataFrame:
     """Raw bars over the last ``days`` calendar days."""
     return mk.slice_prices(Tables(spark, data_dir).bars, symbols, days, to_date)
@@ -216,6 +227,26 @@ FROM spans s JOIN cal ON cal.d BETWEEN s.lo AND s.hi
 WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.symbol = s.symbol AND b.exchange = s.exchange AND b.bar_date = cal.d)
 """
 
+CUSTOM_FINANCE_STATS_SQL = f"""
+WITH e AS ({ENRICH_PRICES_SQL}),
+h AS (SELECT *, max(bar_date) OVER (PARTITION BY code) AS last_date,
+             lag(adj_close) OVER w AS prev, lag(adj_close, 1) OVER w AS b1, lag(adj_close, 5) OVER w AS b5,
+             lag(adj_close, 20) OVER w AS b20
+      FROM e WINDOW w AS (PARTITION BY code ORDER BY bar_date)),
+y AS (SELECT code AS y_code, coalesce(prev, adj_close) AS anchor FROM h
+      WHERE bar_date >= DATE '2026-01-01' AND adj_close IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY code ORDER BY bar_date) = 1),
+l AS (SELECT * FROM h LEFT JOIN y ON y_code = code
+      WHERE bar_date = last_date AND last_date >= DATE '{AS_OF.isoformat()}' - INTERVAL 1 MONTH),
+s AS (SELECT *, 'close_change_pct' AS stat_name, '1' AS days, (adj_close / b1 - 1) * 100 AS v FROM l
+      UNION ALL SELECT *, 'close_change_pct', '5', (adj_close / b5 - 1) * 100 FROM l
+      UNION ALL SELECT *, 'close_change_pct', '20', (adj_close / b20 - 1) * 100 FROM l
+      UNION ALL SELECT *, 'ytd_gain', '10', (adj_close / anchor - 1) * 100 FROM l)
+SELECT 'Stock' AS stat_object, days AS stat_rolling_days, code, symbol, name, type, sector, exchange, is_dji, is_snp,
+       market_cap, bar_date AS stat_date, stat_name, v AS stat_value, 1 AS dense_rank
+FROM s WHERE v IS NOT NULL
+"""
+
 # Engines may disagree in the last rounded digit of a deviation, so this one
 # is compared with a tolerance of one unit in the third decimal.
 TOLERANT_SQL = {"rolling_features": ROLLING_FEATURES_SQL}
@@ -229,4 +260,5 @@ REFERENCE_SQL = {
     "select_fundamentals": SELECT_FUNDAMENTALS_SQL,
     "slice_prices": SLICE_PRICES_SQL,
     "missing_bar_days": MISSING_BAR_DAYS_SQL,
+    "custom_finance_stats": CUSTOM_FINANCE_STATS_SQL,
 }

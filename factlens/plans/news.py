@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from factlens.operators import news as nw
 from factlens.operators import signals as sg
 from factlens.operators.market import select_fundamentals as fundamentals
+from factlens.operators.market import top_bottom_lists
 from factlens.operators.sentiment import label_missing
 from factlens.plans import market
 from factlens.plans.signals import AS_OF
-from factlens.session import store_path
+from factlens.session import checkpointed, store_path
 from factlens.sources import ingest
 from factlens.sources.tables import Tables
 
@@ -22,10 +23,9 @@ INGEST_COLUMNS = ("symbol", "fetch_id", "position", "news_url", "sentiment", "pu
 def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the news feed partitioned by fetch date; returns the stored rows of
     the loaded dates."""
-    news = Tables(spark, data_dir).news
     table = store_path(spark, data_dir, "news")
-    ingest.ingest_news(news, table, store_path(spark, data_dir, "news_quarantine"))
-    return spark.read.parquet(table).select(*INGEST_COLUMNS)
+    ingest.ingest_news(Tables(spark, data_dir).news, table)
+    return ingest.landed(spark, table).select(*INGEST_COLUMNS)
 
 
 def news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,28 +43,44 @@ def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return nw.approx_distinct_articles(Tables(spark, data_dir).news)
 
 
-def _statements(t: Tables) -> DataFrame:
-    return sg.statement_arrays(sg.rank_statements(sg.stock_features(t.bars, t.companies, AS_OF)))
-
-
 def _with_statements_and_news(rows: DataFrame, t: Tables) -> DataFrame:
-    sentiment = nw.news_sentiment(t.news).select("symbol", F.col("count").alias("news_count"), "weighted")
+    """Add statements, sentiment and recent news, computed only for the stocks in ``rows``."""
+    stocks = rows.select("symbol", "exchange").distinct()
+    news = t.news.join(stocks, on="symbol", how="left_semi")
+    companies = t.companies.join(stocks, on=["symbol", "exchange"], how="left_semi")
+    statements = sg.statement_arrays(sg.rank_statements(sg.stock_features(t.bars, companies, AS_OF)))
+    sentiment = nw.news_sentiment(news).select("symbol", F.col("count").alias("news_count"), "weighted")
+    recent = nw.recent_news(news).select("symbol", "num_items").distinct()
     empty = F.array().cast("array<struct<signal:string,score:double,statement:string>>")
-    return (rows.join(_statements(t), on=["symbol", "exchange"], how="left")
-            .join(sentiment, on="symbol", how="left")
-            .withColumn("statements", F.coalesce(F.col("statements"), empty)))
+    return (rows.join(statements, on=["symbol", "exchange"], how="left")
+            .join(sentiment, on="symbol", how="left").join(recent, on="symbol", how="left")
+            .withColumn("statements", F.coalesce(F.col("statements"), empty))
+            .withColumn("num_items", F.coalesce(F.col("num_items"), F.lit(0)).cast("bigint")))
 
 
 def enriched_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served daily-gain list with statements, sentiment and recent-news count."""
-    t = Tables(spark, data_dir)
-    listed = market.daily_gain_list(spark, data_dir)
-    recent = nw.recent_news(t.news).select("symbol", "num_items").distinct()
-    out = _with_statements_and_news(listed, t).join(recent, on="symbol", how="left")
-    return out.select("symbol", "exchange", "name", "stat_value", "top_rank", "bottom_rank", "top_bottom",
-                      "objects_count", "statements", "news_count", "weighted",
-                      F.coalesce(F.col("num_items"), F.lit(0)).cast("bigint").alias("num_items"),
-                      F.lit("Daily gain").alias("list_description"))
+    listed = checkpointed(market.daily_gain_list(spark, data_dir))  # a few members, used in each join below
+    return _with_statements_and_news(listed, Tables(spark, data_dir)).select(
+        *listed.columns, "statements", "news_count", "weighted", "num_items",
+        F.lit("Daily gain").alias("list_description"))
+
+
+def enriched_ticker_list(spark: SparkSession, data_dir: str, **request) -> DataFrame:
+    """The served lists of every market statistic and window, custom ones
+    included, with statements, sentiment and recent-news count.
+
+    ``request`` may name ``stat_name`` and ``rolling_days``, and set ``sector``,
+    ``index``, ``cap_min``, ``cap_max`` and the size ``k`` (at most 10).
+    """
+    lists = top_bottom_lists(market.all_finance_stats(spark, data_dir), **request).select(
+        "stat_name", "stat_rolling_days", "stat_date", "symbol", "exchange", "name", "sector", "stat_value",
+        "top_rank", "bottom_rank", "top_bottom", "objects_count")
+    listed = checkpointed(lists)  # a few members a list, used in each join below
+    title = F.concat(F.initcap(F.replace(F.col("stat_name"), F.lit("_"), F.lit(" "))), F.lit(", window of "),
+                     F.col("stat_rolling_days"), F.lit(" days"))
+    return _with_statements_and_news(listed, Tables(spark, data_dir)).select(
+        *listed.columns, "statements", "news_count", "weighted", "num_items", title.alias("list_description"))
 
 
 def ticker_profile(spark: SparkSession, data_dir: str) -> DataFrame:

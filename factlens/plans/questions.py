@@ -14,11 +14,16 @@ from factlens.operators import packaging as pk
 from factlens.operators import questions as qs
 from factlens.operators.definitions import DEFINITION_COLUMNS
 from factlens.operators.definitions import load_definitions as clean_enabled
+from factlens.operators.market import on_latest_date
+from factlens.operators.titles import title_stats
+from factlens.plans import market
 from factlens.session import checkpointed, store_path
-from factlens.sources.ingest import append_new_rows, write_partitions
+from factlens.sources.ingest import append_new_rows, replace_content
 from factlens.sources.tables import Tables
 
 CONTENT_CODE = "BB-2026"
+STOCK_CONTENT_CODE = "FIN-2026"
+TITLE_CONTENT_CODE = "TT-2026"
 MAX_ITEMS = 10
 NUM_SLOTS = 5
 START_SLOT = 1
@@ -101,7 +106,7 @@ def difficulty_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def _questions(t: Tables) -> DataFrame:
     slotted = qs.difficulty_slots(_scored(t), NUM_SLOTS, START_SLOT).select(*SLOT_COLUMNS)
     named = qs.side_names(slotted, t.teams, t.players)
-    return named.select(*SLOT_COLUMNS, F.lit(CONTENT_CODE).alias("content_def_code"), "name_1", "name_2")
+    return named.select(*SLOT_COLUMNS, "name_1", "name_2")
 
 
 def two_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +114,49 @@ def two_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the stored rows, so later jobs start from the table, not the lineage.
     """
-    t = Tables(spark, data_dir)
-    path = store_path(spark, data_dir, "questions")
-    write_partitions(_questions(t), path, "content_def_code")
-    stored = spark.read.parquet(path).where(F.col("content_def_code") == CONTENT_CODE)
+    stored = replace_content(_questions(Tables(spark, data_dir)), store_path(spark, data_dir, "questions"),
+                             CONTENT_CODE)
     return stored.select(*SLOT_COLUMNS, "content_def_code", "name_1", "name_2")
 
 
+SCORE_COLUMNS = ("question_score", "question_code_row", "question_code_count", "slot_num", "content_def_code")
+
+
+def stock_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock question job: which of two instruments of one type has the higher
+    market statistic. Replaces the stored questions of its content code."""
+    cohort, side = ["question_code", "stat_object", "stat_rolling_days", "stat_date"], ["code", "name"]
+    bound = qs.bind_finance_questions(clean_enabled(Tables(spark, data_dir).question_defs, "finance"),
+                                      market.all_finance_stats(spark, data_dir))
+    current = on_latest_date(bound, cohort[:3]).select(
+        *cohort, "type", "code", F.concat("name", F.lit(" ("), "symbol", F.lit(")")).alias("name"), "stat_value")
+    candidates = qs.eligible_candidates(qs.cohort_profile(checkpointed(current), cohort), MAX_ITEMS, cohort)
+    scored = qs.score_pairs(qs.ranked_pairs(checkpointed(candidates), cohort, side=side, alike=["type"]))
+    slotted = qs.difficulty_slots(scored, NUM_SLOTS, START_SLOT, cohort, ["code"])
+    columns = qs.pair_columns([*cohort, "type"], side)
+    stored = replace_content(slotted.select(*columns, *SCORE_COLUMNS[:-1]),
+                             store_path(spark, data_dir, "stock_questions"), STOCK_CONTENT_CODE)
+    return stored.select(*columns, *SCORE_COLUMNS)
+
+
+def title_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film-title question job: which of two titles of one type and genre has the
+    higher statistic. Replaces the stored questions of its content code."""
+    t = Tables(spark, data_dir)
+    cohort, side = ["question_code", "title_type", "genre", "stat_name"], ["tconst", "name"]
+    stats = title_stats(t.titles, clean_enabled(t.question_defs)).where(F.col("start_year").isNotNull())
+    rows = stats.select(F.concat_ws(".", "title_type", "stat_name").alias("question_code"), *cohort[1:], "tconst",
+                        "stat_value").distinct()
+    candidates = qs.eligible_candidates(qs.cohort_profile(checkpointed(rows), cohort), MAX_ITEMS, cohort)
+    named = candidates.join(t.titles.select("tconst", F.trim("primary_title").alias("name")), on="tconst")
+    scored = qs.drop_trivial_pairs(qs.score_pairs(qs.ranked_pairs(checkpointed(named), cohort, side=side)))
+    slotted = qs.difficulty_slots(scored, NUM_SLOTS, START_SLOT, cohort, ["tconst"])
+    columns = qs.pair_columns(cohort, side)
+    stored = replace_content(slotted.select(*columns, *SCORE_COLUMNS[:-1]),
+                             store_path(spark, data_dir, "title_questions"), TITLE_CONTENT_CODE)
+    return stored.select(*columns, *SCORE_COLUMNS)
+
+
 def stat_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort profiles of bound rows restricted to one team, and to a value range."""
     t = Tables(spark, data_dir)
@@ -190,3 +231,54 @@ def quiz_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     append_new_rows(spark, packages, ["package_id", "slot_num"], path)
     return spark.read.parquet(path).join(packages.select("package_id").distinct(), on="package_id",
                                          how="left_semi")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+def _pairs_sql(rows: str, cohort: str, key: str, alike: str = "true", keep: str = "true") -> str:
+    """Pairs of ``rows`` (cohort columns, ``key``, name, v) in slots, by window functions and a self-join."""
+    same = " AND ".join(f"a.{c.strip()} = b.{c.strip()}" for c in cohort.split(","))
+    return f"""
+WITH r AS ({rows}),
+k AS (SELECT *, dense_rank() OVER w AS dr, rank() OVER w AS rk, min(v) OVER (PARTITION BY {cohort}) AS lo,
+             max(v) OVER (PARTITION BY {cohort}) - min(v) OVER (PARTITION BY {cohort}) AS width
+      FROM r WINDOW w AS (PARTITION BY {cohort} ORDER BY v DESC)),
+n AS (SELECT *, max(dr) OVER (PARTITION BY {cohort}) AS n FROM k WHERE rk < {MAX_ITEMS} AND width > 0),
+p AS (SELECT a.*, b.{key} AS key_2, b.name AS name_2, b.v AS v_2, b.dr AS dr_2,
+             round((1 - abs(a.v - b.v) / a.width) * 100, 3)
+             + CASE WHEN a.dr < 0.2 * a.n THEN a.dr / a.n * 350 ELSE 70 + a.dr / a.n * 30 END AS score
+      FROM n a JOIN n b ON {same} AND a.dr < b.dr AND {alike}),
+s AS (SELECT *, row_number() OVER (PARTITION BY {cohort} ORDER BY score, {key}, key_2) AS row,
+             count(*) OVER (PARTITION BY {cohort}) AS pairs FROM p WHERE {keep})
+SELECT {cohort}, {key} AS {key}_1, name AS name_1, v AS value_1, dr AS dense_rank_1, key_2 AS {key}_2, name_2,
+       v_2 AS value_2, dr_2 AS dense_rank_2, score AS question_score, row AS question_code_row,
+       pairs AS question_code_count, CAST(ceil(row / greatest(ceil(pairs / {NUM_SLOTS}), 2)) AS INT) AS slot_num
+FROM s"""
+
+
+# Custom statistics only, whose SQL stands beside their job.
+STOCK_QUESTIONS_SQL = _pairs_sql(f"""
+SELECT trim(d.question_code) AS question_code, s.stat_rolling_days, s.code, s.type, s.name || ' (' || s.symbol || ')' AS name,
+       s.stat_value AS v
+FROM ({market.CUSTOM_FINANCE_STATS_SQL}) s JOIN question_defs d ON trim(d.stat_name) = s.stat_name
+ AND trim(d.domain) = 'finance' AND lower(trim(d.doit)) = 'y'
+ AND list_contains(list_transform(string_split(d.rolling_days, ','), lambda t: trim(t)), s.stat_rolling_days)
+ AND list_contains(list_transform(string_split(d.stat_object, ','), lambda t: trim(t)), 'Stock')
+QUALIFY s.stat_date = max(s.stat_date) OVER (PARTITION BY d.question_code, s.stat_rolling_days)""",
+    "question_code, stat_rolling_days", "code", alike="a.type = b.type")
+
+TITLE_QUESTIONS_SQL = _pairs_sql(f"""
+SELECT DISTINCT t.title_type || '.' || d.stat || CASE WHEN d.genre = 'All' THEN '' ELSE '.' || d.genre END AS question_code,
+       d.genre, t.tconst, trim(t.primary_title) AS name,
+       round(CASE d.stat WHEN 'average_rating' THEN t.average_rating WHEN 'num_votes' THEN t.num_votes
+                         WHEN 'runtime_minutes' THEN t.runtime_minutes END, 2) AS v
+FROM titles t JOIN (
+    SELECT trim(stat_name) AS stat, trim(string_split(stat_object, ',')[1]) AS title_type,
+           trim(unnest(CASE WHEN trim(coalesce(question_description, '')) = '' THEN ['All']
+                            ELSE string_split(question_description, ',') END)) AS genre
+    FROM question_defs WHERE trim(domain) = 'titles' AND lower(trim(doit)) = 'y'
+      AND trim(stat_name) <> '') d
+  ON d.title_type = t.title_type
+ AND (d.genre = 'All' OR list_contains(list_transform(string_split(t.genres, ','), lambda g: trim(g)), d.genre))
+WHERE t.num_votes >= 100 AND t.start_year IS NOT NULL AND v > 0""",
+    "question_code, genre", "tconst", keep="abs(v_2 - lo + 1) / width > 0.1 OR n < 6")

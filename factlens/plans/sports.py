@@ -45,6 +45,11 @@ def game_stats_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return gs.game_stats_per_game(Tables(spark, data_dir).gamelogs)
 
 
+def season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked statistics of every team and player from the season-total feed."""
+    return gs.season_stats(Tables(spark, data_dir).season_feeds)
+
+
 def custom_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season metrics from user-chosen aggregates (max hits, times on base)."""
     return gs.custom_metric(Tables(spark, data_dir).gamelogs, PLAYER_METRICS)
@@ -124,6 +129,22 @@ COUNTING_FIELDS = {
     "fielding": ("put_outs", "assists", "errors"),
 }
 
+SEASON_FIELDS = [f"stats.{group}.{name}" for group, names in COUNTING_FIELDS.items() for name in names] \
+    + ["stats.batting.batting_avg", "stats.pitching.innings_pitched"]
+
+SEASON_STATS_SQL = f"""
+WITH d AS (SELECT * FROM season_feeds
+           QUALIFY last_updated_on = max(last_updated_on) OVER (PARTITION BY feed_object, league, season)),
+e AS (SELECT feed_object AS stat_object, league, season, unnest(totals) AS t FROM d),
+v AS (SELECT stat_object, league, season, t.team.id AS team_id, t.player.id AS player_id, unnest([
+      {", ".join(f"{{'k': '{f.split('.')[-1]}', 'v': CAST(t.{f} AS VARCHAR)}}" for f in SEASON_FIELDS)}]) AS s FROM e),
+r AS (SELECT stat_object, league, season, team_id, player_id, s.k AS stat_name,
+             CAST(round(CAST(s.v AS DECIMAL(18, 6)), 2) AS DOUBLE) AS stat_value FROM v),
+c AS (SELECT *, count(*) AS count FROM r WHERE stat_value > 0 GROUP BY ALL)
+SELECT *, dense_rank() OVER (PARTITION BY league, stat_object, season, stat_name ORDER BY stat_value DESC) AS dense_rank
+FROM c
+"""
+
 CURRENT_ENTRIES_SQL = """
 SELECT * FROM (SELECT DISTINCT * FROM gamelogs)
 QUALIFY row_number() OVER (PARTITION BY feed_object, game.id, team.id, player.id
@@ -180,6 +201,7 @@ FROM s LEFT JOIN teams t ON t.id = s.team_id LEFT JOIN players p ON p.id = s.pla
 """
 
 REFERENCE_SQL = {
+    "season_stats": SEASON_STATS_SQL,
     "game_stats_season": GAME_STATS_SEASON_SQL,
     "sports_top_lists": SPORTS_TOP_LISTS_SQL,
     "missing_gamelog_days": MISSING_GAMELOG_DAYS_SQL,

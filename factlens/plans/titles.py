@@ -32,7 +32,7 @@ def export_question_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = tt.title_question_catalog(Tables(spark, data_dir).question_defs) \
         .select("question_code", "stat_name", "title_type", "genre", "level")
     path = store_path(spark, data_dir, "title_question_catalog_csv")
-    catalog.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    catalog.write.mode("overwrite").option("header", True).csv(path)
     return catalog
 
 

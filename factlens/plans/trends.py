@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from factlens.operators import gamestats as gs
 from factlens.operators import trends as tr
 from factlens.session import store_path
-from factlens.sources.ingest import append_new_rows, write_partitions
+from factlens.sources.ingest import append_new_rows, list_constituents, write_partitions
 from factlens.sources.tables import Tables
 
+STOCK_CATEGORY = "Finance"
 TREND_KEY = ["item", "point_date", "sample_date"]
 
 
@@ -27,6 +28,17 @@ def nest_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.nest_trend_series(Tables(spark, data_dir).trend_points)
 
 
+def constituent_trend_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each index constituent's search-interest series to the history; returns the history."""
+    t = Tables(spark, data_dir)
+    series = tr.nest_trend_series(t.trend_points).where(F.col("category_name") == STOCK_CATEGORY) \
+        .drop("points").withColumnRenamed("item", "code")
+    rows = list_constituents(t.index_lists).join(series, on="code", how="inner")
+    path = store_path(spark, data_dir, "constituent_trends")
+    append_new_rows(spark, rows, ["code", "name", "sector", "category_id", "sample_date"], path)
+    return spark.read.parquet(path)
+
+
 def align_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team series on one shared calendar."""
     return tr.align_trends(Tables(spark, data_dir).trend_points)
@@ -79,4 +91,14 @@ s AS (SELECT item, avg(trend) AS avg, stddev_samp(trend) AS std,
 SELECT item, avg, std, last, CASE WHEN std <> 0 THEN (last - avg) / std END AS z FROM s
 """
 
+CONSTITUENT_TREND_IMPORT_SQL = """
+WITH c AS (SELECT DISTINCT u.code, u.name, u.sector FROM (SELECT unnest(components) AS u FROM index_lists)
+           WHERE u.code IS NOT NULL),
+l AS (SELECT * FROM trend_points QUALIFY sample_date = max(sample_date) OVER (PARTITION BY item)),
+s AS (SELECT item, any_value(category_id) AS category_id, any_value(category_name) AS category_name,
+             any_value(sample_date) AS sample_date, count(*) AS points FROM l WHERE trend IS NOT NULL GROUP BY item)
+SELECT code, name, sector, category_id, category_name, sample_date, points
+FROM c JOIN s ON s.item = c.code WHERE points >= 85 AND category_name = 'Finance'
+"""
+
 REFERENCE_SQL = {"align_trends": ALIGN_TRENDS_SQL, "trend_zscore": TREND_ZSCORE_SQL}

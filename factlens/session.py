@@ -53,12 +53,13 @@ def _conf_value(spark: SparkSession, key: str) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and stored job results.
 
-    Taken from ``spark.checkpoint.dir``. When the session has none, a folder
-    under the session's warehouse location is used and registered as the
-    checkpoint folder, so every executor sees the same place.
+    Taken from ``spark.checkpoint.dir``, which a cluster must set. A local
+    session without it uses a folder under its warehouse location.
     """
     base = _conf_value(spark, "spark.checkpoint.dir")
     if not base:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = warehouse.rstrip("/") + "/_checkpoints"
         try:

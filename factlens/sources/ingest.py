@@ -9,6 +9,9 @@ column before writing; partitions too large for one task are split.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,13 @@ def write_partitions(df: DataFrame, path: str, column: str, fmt: str = "parquet"
      .partitionBy(column).format(fmt).save(path))
 
 
+def replace_content(rows: DataFrame, path: str, code: str) -> DataFrame:
+    """Replace one content code's rows in the table at ``path``, also by none; returns the stored rows."""
+    place = f"{path}/content_def_code={code}"
+    rows.hint("rebalance").write.mode("overwrite").parquet(place)
+    return rows.sparkSession.read.schema(rows.schema).parquet(place).withColumn("content_def_code", F.lit(code))
+
+
 def bar_problems(bars: DataFrame) -> DataFrame:
     """Bars with a reason when impossible: a negative price, or high below low."""
     negative = F.lit(False)
@@ -34,19 +44,32 @@ def bar_problems(bars: DataFrame) -> DataFrame:
     return bars.withColumn("reason", reason)
 
 
-def ingest_bars(bars: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Land bars: one row per (symbol, exchange, bar_date), impossible rows set aside."""
+def ingest_bars(bars: DataFrame, table_path: str) -> None:
+    """Land bars by date: one row per (symbol, exchange, bar_date), and each impossible row with its ``reason``.
+
+    Valid and impossible rows share a table, so that a reloaded date replaces
+    both, even if no row of it is valid any more. ``landed`` tells them apart.
+    """
     checked = bar_problems(bars.dropDuplicates())  # before repeats go, so that an impossible copy can't push out a valid one
-    valid = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["symbol", "exchange", "bar_date"])
-    write_partitions(valid, table_path, "bar_date")
-    write_partitions(checked.where(F.col("reason").isNotNull()), quarantine_path, "bar_date")
+    valid = checked.where(F.col("reason").isNull()).dropDuplicates(["symbol", "exchange", "bar_date"])
+    write_partitions(valid.unionByName(checked.where(F.col("reason").isNotNull())), table_path, "bar_date")
+
 
+def ingest_news(news: DataFrame, table_path: str) -> None:
+    """Land news by fetch date with parsed publication times; rows whose time
+    can't be read have the ``reason`` ``unreadable_time``."""
+    reason = F.when(F.col("published_at").isNull(), F.lit("unreadable_time"))
+    write_partitions(parse_news(news).withColumn("reason", reason), table_path, "fetch_date")
 
-def ingest_news(news: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Land news with parsed publication times; unreadable times are set aside."""
-    parsed = parse_news(news)
-    write_partitions(parsed.where(F.col("published_at").isNotNull()), table_path, "fetch_date")
-    write_partitions(parsed.where(F.col("published_at").isNull()), quarantine_path, "fetch_date")
+
+def landed(spark: SparkSession, table_path: str) -> DataFrame:
+    """The valid rows of a landed table."""
+    return spark.read.parquet(table_path).where(F.col("reason").isNull()).drop("reason")
+
+
+def quarantined(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of a landed table that were set aside, with their reason."""
+    return spark.read.parquet(table_path).where(F.col("reason").isNotNull())
 
 
 def current_documents(plays: DataFrame) -> DataFrame:
@@ -76,15 +99,16 @@ def split_feed_by_game(plays: DataFrame, path: str) -> None:
 
 
 def append_new_rows(spark: SparkSession, rows: DataFrame, key: list[str], path: str) -> None:
-    """Append to the table at ``path`` the rows whose key is not stored yet.
+    """Append to the table at ``path`` the rows whose key is not stored yet (NULL equals NULL).
 
     The anti-join against what is stored makes a rerun, or a run resumed after
     a stop, add nothing twice; a stopped write leaves no committed files.
     """
     fresh = rows.dropDuplicates(key)
     try:
-        stored = spark.read.parquet(path).select(*key)
-        fresh = fresh.join(stored, on=key, how="left_anti")
+        stored = spark.read.parquet(path).select(*[F.col(c).alias(f"_stored_{c}") for c in key])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in key])
+        fresh = fresh.join(stored, same, how="left_anti")
     except Exception as exc:  # first load: no table yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
@@ -106,6 +130,12 @@ def season_feed_entries(documents: DataFrame) -> DataFrame:
                             F.inline(F.array_distinct("totals")))
 
 
+def list_constituents(lists: DataFrame) -> DataFrame:
+    """Every distinct (code, name, sector) among the components of fetched membership lists."""
+    return (lists.select(F.inline("components")).where(F.col("code").isNotNull())
+            .select("code", "name", "sector").distinct())
+
+
 def constituent_counts(lists: DataFrame) -> DataFrame:
     """In how many fetched membership lists each index component stands, most first.
 

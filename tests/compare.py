@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("teams", "players", "games", "gamelogs", "plays", "symbols", "companies", "bars", "news",
-          "trend_points", "titles", "question_defs")
+          "trend_points", "titles", "question_defs", "season_feeds", "index_lists")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

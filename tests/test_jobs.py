@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from factlens.operators import plays as pl
-from factlens.plans import feeds, questions, streams, titles, trends
+from factlens.plans import feeds, news, questions, signals, streams, titles, trends
 from factlens.session import store_path
+from factlens.sources import ingest
 from factlens.sources.tables import schema_of
 
 
@@ -74,8 +77,7 @@ def test_stream_index_equals_batch_index_and_resumes(spark, data_root):
 def test_stream_article_counts_match_batch(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     streamed = streams.news_stream_article_sentiment(spark, data_dir)
-    news = spark.read.parquet(os.path.join(data_dir, "news.parquet"))
-    articles = news.groupBy("symbol", "news_url").agg(
+    articles = spark.read.parquet(os.path.join(data_dir, "news.parquet")).groupBy("symbol", "news_url").agg(
         F.min(F.struct("fetched_at", "fetch_id", "position", "sentiment")).alias("f"))
     expected = articles.groupBy("symbol").agg(F.count(F.lit(1)).alias("articles"),
                                               F.count_if(F.col("f.sentiment").isNull()).alias("unlabelled"))
@@ -90,7 +92,8 @@ def test_catalog_export_round_trip(spark, data_root):
     exported = titles.export_question_catalog(spark, data_dir)
     back = spark.read.option("header", True).csv(store_path(spark, data_dir, "title_question_catalog_csv"))
     assert back.columns == exported.columns
-    assert back.exceptAll(exported.fillna("")).count() == 0 or back.count() == exported.count()
+    assert exported.count() > 0
+    assert sorted(back.collect(), key=str) == sorted(exported.collect(), key=str)
 
 
 def test_packages_are_repeatable_and_avoid_repeats(spark, data_root):
@@ -117,3 +120,61 @@ def test_fused_timeframes_equal_separate_aggregations(spark, data_root):
                 .unionByName(gs.game_stats_trailing_days(logs, as_of, (7, 30))))
     fused = gs.game_stats_timeframes(logs, as_of, (7, 30)).select(*separate.columns)
     assert sorted(map(tuple, separate.collect()), key=str) == sorted(map(tuple, fused.collect()), key=str)
+
+
+def test_a_reloaded_date_without_valid_rows_loses_its_old_ones(spark, tmp_path):
+    schema = ("symbol string, exchange string, bar_date date, open double, high double, low double, close double, "
+              "adjusted_close double, volume bigint")
+    monday, tuesday = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    rows = [("A", "X", day, 1.0, 2.0, 1.0, 1.0, 1.0, 5) for day in (monday, tuesday)]
+    path = str(tmp_path / "bars")
+    ingest.ingest_bars(spark.createDataFrame(rows, schema), path)
+    impossible = [("A", "X", tuesday, -1.0, 2.0, 1.0, 1.0, 1.0, 5)]  # made up for the test
+    ingest.ingest_bars(spark.createDataFrame(impossible, schema), path)
+    assert [r.bar_date for r in ingest.landed(spark, path).collect()] == [monday]
+    assert [(r.bar_date, r.reason) for r in ingest.quarantined(spark, path).collect()] == [(tuesday, "negative_price")]
+
+
+def test_appending_treats_null_keys_as_equal(spark, tmp_path):
+    rows = spark.createDataFrame([("A", None), ("A", "x"), ("A", None)], "code string, sector string")
+    path = str(tmp_path / "history")
+    for _ in range(2):
+        ingest.append_new_rows(spark, rows, ["code", "sector"], path)
+        assert spark.read.parquet(path).count() == 2
+
+
+def test_replaced_content_may_be_empty(spark, tmp_path):
+    rows = spark.createDataFrame([(1,)], "n int")
+    path = str(tmp_path / "questions")
+    ingest.replace_content(rows, path, "B")
+    assert ingest.replace_content(rows, path, "A").collect() == [(1, "A")]
+    assert ingest.replace_content(rows.where("n > 1"), path, "A").count() == 0
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "B")]
+
+
+def test_caller_signals_change_ranks_only(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    plain = signals.rank_statements(spark, data_dir).select("symbol", "exchange", "signal", "score", "statement", "rank")
+    assert sorted(signals.custom_signal(spark, data_dir, {}).collect()) == sorted(plain.collect())
+    extended = signals.custom_signal(spark, data_dir)
+    positions = signals.pe_rank(spark, data_dir).where("statement <> ''")
+    assert extended.where("signal = 'pe_rank'").count() == positions.count() > 0
+    rest = extended.where("signal <> 'pe_rank'").drop("rank")
+    assert sorted(rest.collect()) == sorted(plain.drop("rank").collect())
+    ranks = extended.groupBy("symbol", "exchange").agg(F.sort_array(F.collect_list("rank")).alias("r"), F.count("*").alias("n"))
+    assert ranks.where("r <> sequence(1, int(n))").count() == 0
+    with pytest.raises(ValueError):
+        signals.custom_signal(spark, data_dir, {"rsi": positions})
+
+
+def test_asking_for_one_statistic_gives_its_list(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    every = news.enriched_ticker_list(spark, data_dir)
+    one = news.enriched_ticker_list(spark, data_dir, stat_name="ytd_gain", rolling_days="10")
+    listed = sorted(every.where("stat_name = 'ytd_gain'").collect(), key=str)
+    assert listed and sorted(one.collect(), key=str) == listed
+    assert every.select("stat_name", "stat_rolling_days").distinct().count() == 14
+    daily = every.where("stat_name = 'daily_gain'").select("symbol", "exchange", "statements", "news_count", "weighted")
+    ranked = signals.rank_statements(spark, data_dir).groupBy("symbol", "exchange").count()
+    merged = daily.join(ranked, ["symbol", "exchange"], "left")
+    assert merged.where("size(statements) <> coalesce(count, 0)").count() == 0

@@ -185,3 +185,61 @@ def test_trend_zscore_example(spark):
     out = tr.trend_zscore(aligned).collect()[0]
     assert out.avg == 15.0 and out.std == pytest.approx(5.4772, abs=1e-4)
     assert out.z == pytest.approx(0.9129, abs=1e-4)
+
+
+def test_caller_defines_market_statistics_in_two_stages(spark):
+    closes = [10.0, 12.0, 0.0, 15.0]
+    bars = _bars(spark, closes).withColumns({"adjusted_close": F.col("close"), "open": F.col("close")})
+    listing = spark.createDataFrame([("S", "NYSE", "Sample", "Common Stock")], "code string, exchange string, name string, type string")
+    companies = spark.createDataFrame([("S", "NYSE", "Energy", False, True, 5.0)],
+                                      "symbol string, exchange string, sector string, is_dji boolean, is_snp boolean, "
+                                      "market_cap_mln double")
+    enriched = mk.enrich_prices(bars, listing, companies)
+    last = bars.agg(F.max("bar_date")).first()[0]
+    peak = mk.MarketStat("off_peak", (2,), "adj_close - peak_{days}", condition="peak_{days} > 0",
+                             history={"known": "coalesce(adj_close, 0)"},
+                             derived={"peak_{days}": "max(known) OVER ({by_date} ROWS {days} PRECEDING)"})
+    hidden = mk.MarketStat("hidden", (1,), "adj_close", condition="adj_close > 100")
+    stats = [mk.close_change_pct((1, 2, 3, 9)), mk.ytd_gain(last - dt.timedelta(days=1)), peak, hidden]
+    got = {(r.stat_name, r.stat_rolling_days): r.stat_value
+           for r in mk.finance_stats(enriched, last, custom=stats, built_in=False).collect()}
+    # One row earlier the price is missing; nine rows earlier there is none.
+    assert got == {("close_change_pct", "2"): pytest.approx(25.0), ("close_change_pct", "3"): pytest.approx(50.0),
+                   ("ytd_gain", "10"): 0.0, ("off_peak", "2"): 0.0}
+    clash = mk.MarketStat("clash", (1,), "known", history={"known": "1"})
+    with pytest.raises(ValueError):
+        mk.finance_stats(enriched, last, custom=[peak, clash])
+
+
+def test_lookups_filter_by_what_they_name(spark):
+    start = dt.datetime(2026, 4, 1)
+    stats = spark.createDataFrame(
+        [("player", 1, 7, "hits", 2.0, 100, start + dt.timedelta(days=1)), ("player", 2, 7, "hits", 1.0, 101, start),
+         ("player", 1, 8, "runs", 3.0, 100, start), ("team", 1, None, "hits", 9.0, 100, start)],
+        "stat_object string, team_id bigint, player_id bigint, stat_name string, stat_value double, game_id bigint, "
+        "game_time timestamp")
+    fields = "request_id string, stat_object string, team_id bigint, player_id bigint, game_id bigint, stat_name string"
+    requests = spark.createDataFrame(
+        [("a", "player", None, 7, None, None), ("b", None, 1, None, None, None), ("c", "player", 1, None, 100, None),
+         ("d", "player", None, None, None, None), ("e", "team", None, 7, None, None)], fields)
+    got = gs.lookup_game_stats(stats, requests).select("request_id", "stat_value").collect()
+    assert [r.stat_value for r in got if r.request_id == "a"] == [1.0, 2.0]
+    assert {k: sorted(r.stat_value for r in got if r.request_id == k) for k in "bcde"} == \
+        {"b": [9.0], "c": [2.0, 3.0], "d": [1.0, 2.0, 3.0], "e": []}
+    with pytest.raises(Exception, match="unknown stat_object"):
+        gs.lookup_game_stats(stats, spark.createDataFrame([("x", "umpire", None, None, None, None)], fields)).collect()
+
+
+def test_season_values_round_as_written_and_count_repeats(spark):
+    stats = "batting struct<hits:bigint,batting_avg:double>, pitching struct<innings_pitched:double>, fielding struct<errors:bigint>"
+    schema = ("feed_object string, league string, season string, last_updated_on string, totals array<struct<"
+              f"team:struct<id:bigint>, player:struct<id:bigint>, stats:struct<{stats.replace(' struct', ':struct')}>>>")
+
+    def entry(team, hits, average):
+        return ((team,), None, ((hits, average), (None,), (0,)))
+
+    docs = [("team", "L", "S", "2026-01-02", [entry(1, 5, 0.235), entry(1, 5, 0.004), entry(2, 9, 1.005)]),
+            ("team", "L", "S", "2026-01-01", [entry(3, 1, 0.5)]), ("team", "L", "T", "2026-01-01", [])]
+    got = gs.season_stats(spark.createDataFrame(docs, schema))
+    assert sorted((r.team_id, r.stat_name, r.stat_value, r["count"], r.dense_rank) for r in got.collect()) == [
+        (1, "batting_avg", 0.24, 1, 2), (1, "hits", 5.0, 2, 2), (2, "batting_avg", 1.01, 1, 1), (2, "hits", 9.0, 1, 1)]

@@ -59,8 +59,9 @@ def test_player_without_an_id_has_no_display_name(spark):
 def test_impossible_copy_of_a_bar_does_not_replace_the_valid_one(spark, tmp_path):
     day = dt.date(2026, 1, 5)
     rows = [("A", "NYSE", day, 1.0, low + 1, low, 1.0, 1.0, 5) for low in (-3.0, 1.0, -2.0)]
-    ingest.ingest_bars(spark.createDataFrame(rows, schema_of("bars")), str(tmp_path / "bars"), str(tmp_path / "set_aside"))
-    assert [r.low for r in spark.read.parquet(str(tmp_path / "bars")).collect()] == [1.0]
+    ingest.ingest_bars(spark.createDataFrame(rows, schema_of("bars")), str(tmp_path / "bars"))
+    assert [r.low for r in ingest.landed(spark, str(tmp_path / "bars")).collect()] == [1.0]
+    assert ingest.quarantined(spark, str(tmp_path / "bars")).count() == 2
 
 
 def test_large_partition_is_written_by_several_tasks(spark, tmp_path):
