@@ -76,7 +76,7 @@ def rule_spans(text: str) -> list[Span]:
         return []
     found = [Span(a, 0, b) for a, b in _emails(text)]
     found += [Span(m.start(), 1, m.end()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     found += [Span(m.start(), 2, m.end()) for m in _CARD.finditer(text)
               if m.end() - m.start() >= 14 and 14 <= len(d := _digits(m[0])) <= 19 and _luhn(d)]
     if "+" in text:

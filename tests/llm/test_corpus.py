@@ -82,6 +82,11 @@ def test_personal_data_rules(docs):
     assert last.base_spans.startswith("email:0:6,phone:7:24") and rows[61].base_spans == ""
 
 
+def test_addresses_with_very_long_parts():
+    zeros = "0" * 5000
+    assert [personal_data.written(personal_data.rule_spans(t)) for t in (f"1.2.3.{zeros}7", f"1.2.3.{'9' * 5000}")] == ["ip:0:5007", ""]
+
+
 def test_quality_statistics(docs):
     rows = _by_id(quality_rules.text_statistics(docs))
     for i, text in enumerate(_texts()):
