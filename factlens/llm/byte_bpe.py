@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from factlens.llm.token_counts import CHUNK, PRETOKEN
 
-#: Remembered words and pairs of entries in each Python worker; further ones are worked out anew.
-MEMORY = 600_000
+#: Remembered words (some 350 bytes each) and pairs of entries in each Python worker; further ones are worked out anew.
+WORDS, PAIRS = 250_000, 600_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -52,7 +52,7 @@ class _Agreement(dict):
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
         known = merged(self.entries[pair[0]] + self.entries[pair[1]], self.ranks) == list(pair)
-        if len(self) < MEMORY:
+        if len(self) < PAIRS:
             self[pair] = known
         return known
 
@@ -71,7 +71,7 @@ class _Words(dict):
             ids = b"".join(map(self.packed.__getitem__, self.encoder.encode_piece(word.encode())))
         else:
             ids = b"".join(map(self.__getitem__, parts))
-        if len(self) < MEMORY and len(word) <= 64:
+        if len(self) < WORDS and len(word) <= 64:
             self[word] = ids
         return ids
 
