@@ -3,7 +3,9 @@
 A document fails on its own if it has too few words or repeats itself. Beyond
 that, lines that many different documents of one host carry (menus, footers,
 notices) are boilerplate: they are removed, and a document of which little is
-left is rejected. Only built-in functions are used.
+left is rejected. If that would reject every document of a group that shares its
+text, as with many near copies of an article, one of them stays whole. Only
+built-in functions are used.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factlens.session import checkpointed
+
 #: White space between words, other than a single space.
 BLANK = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
 _BLANKS = " \t\n\u000b\f\r"
@@ -59,28 +63,27 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _line_keys(docs: DataFrame, host: str) -> DataFrame:
-    """One row per document and different line: the line's key within its host, its letters and its document.
+    """One row per line of a document: the line's key within its host, its letters and its document.
 
-    Copies of a document share their longest line, whose hash stands for the document.
+    The hash of the whole text stands for the document, so only exact copies count as one.
     """
     lines = F.filter(F.transform(F.split("text", "\n"), lambda line: F.lower(F.btrim(line, F.lit(_BLANKS)))),
                      lambda line: line != "")
     described = F.transform(F.col("_lines"), lambda line: F.struct(
         F.char_length(line).alias("chars"), F.xxhash64(F.col(host), line).alias("line")))
-    return (docs.select("doc_id", host, lines.alias("_lines"))
-            .select("doc_id", described.alias("_lines"))
-            .select("doc_id", F.array_max("_lines")["line"].alias("document"), F.explode("_lines").alias("_line"))
+    return (docs.select("doc_id", host, F.xxhash64("text").alias("document"), lines.alias("_lines"))
+            .select("doc_id", "document", F.explode(described).alias("_line"))
             .select("doc_id", "document", "_line.line", "_line.chars"))
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", max_documents: int = 100) -> DataFrame:
-    """Keys of the lines that over ``max_documents`` different documents of one host hold.
+    """Keys of the lines that over ``max_documents`` different documents of one host hold, and their number of documents.
 
     Keys are counted once per document before they are brought together, so a
     line that millions of documents share stays cheap.
     """
     once = _line_keys(docs, host).select("line", "document").distinct()
-    return once.groupBy("line").count().where(F.col("count") > max_documents).select("line")
+    return once.groupBy("line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int = 100,
@@ -90,16 +93,27 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int =
     ``boilerplate`` lists the keys of a document's boilerplate lines and
     ``boilerplate_chars`` their length. ``kept`` is false for a document that
     fails on its own, or of whose characters less than ``min_left`` remain
-    without boilerplate. Rows without an id are judged on their own text only;
-    rows that share an id share their boilerplate.
+    without boilerplate. Documents are grouped by their rarest boilerplate line;
+    where this would leave none of a group, the one with the smallest id is kept
+    and its lines don't count as boilerplate. Rows without an id are judged on
+    their own text only; rows that share an id share their boilerplate.
     """
     own = text_statistics(docs.select("doc_id", "text")).drop("text")
     found = (_line_keys(docs, host).join(boilerplate_lines(docs, host, max_documents), "line")
              .groupBy("doc_id").agg(F.collect_set("line").alias("boilerplate"),
-                                    F.sum("chars").alias("boilerplate_chars")))
+                                    F.sum("chars").alias("boilerplate_chars"),
+                                    F.min(F.struct("documents", "line"))["line"].alias("_rarest")))
     depleted = F.coalesce(F.col("boilerplate_chars") > (1 - min_left) * F.greatest("word_chars", "boilerplate_chars"),
                           F.lit(False))
-    return own.join(found, "doc_id", "left").withColumn("kept", ~F.col("base_failed") & ~depleted)
+    judged = checkpointed(own.join(found, "doc_id", "left").withColumn("_depleted", depleted))  # read twice below
+    spared = (judged.where(F.col("_rarest").isNotNull() & ~F.col("base_failed"))
+              .groupBy("_rarest").agg(F.min("doc_id").alias("doc_id"), F.bool_and("_depleted").alias("_spared"))
+              .where("_spared").select("doc_id", "_spared").distinct())
+    unless_spared = lambda c: F.when(F.col("_spared").isNull(), F.col(c))
+    return (judged.join(spared, "doc_id", "left")
+            .withColumns({"kept": ~F.col("base_failed") & (~F.col("_depleted") | F.col("_spared").isNotNull()),
+                          "boilerplate": unless_spared("boilerplate"), "boilerplate_chars": unless_spared("boilerplate_chars")})
+            .drop("_rarest", "_depleted", "_spared"))
 
 
 def apply_quality(docs: DataFrame, host: str = "source", max_documents: int = 100, min_left: float = 0.3) -> DataFrame:

@@ -110,6 +110,26 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(spark):
     assert kept[1].text == f"{own(1)} {own(-1)}" and kept[10].text == notice
 
 
+def test_pages_that_are_mostly_a_shared_footer_are_rejected(spark):
+    own = lambda i: "\n".join(" ".join(f"w{i}q{k}{line}" for k in range(9)) for line in range(4))
+    footer = "all of this site is made by volunteers who like long footers a lot and write them everywhere"
+    rows = [(i, f"home news about\npage {i}\n{footer}", "a") for i in range(1, 9)]
+    rows += [(i, f"home news about\n{own(i)}\n{footer}", "a") for i in (20, 21)] + [(i, own(30), "a") for i in range(30, 40)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = _by_id(quality_rules.apply_quality(table, max_documents=5))
+    assert {i: r.text for i, r in kept.items()} == {20: own(20), 21: own(21)} | {i: own(30) for i in range(30, 40)}
+
+
+def test_one_of_many_near_copies_stays_whole(spark):
+    article = "\n".join(" ".join(f"w{line}q{k}" for k in range(12)) for line in range(5))
+    common = "a line that every page of this site holds, be it an article or not, and longer than all others of them"
+    rows = [(i, f"{article}\n{common}\ncopy {i}", "a") for i in range(1, 9)]
+    rows += [(20, common + "\n" + " ".join(f"own{k}" for k in range(90)), "a")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = _by_id(quality_rules.apply_quality(table, max_documents=5))
+    assert sorted(kept) == [1, 20] and kept[1].text == rows[0][1]
+
+
 def test_licenses_are_found_where_they_stand(spark):
     header = licenses.TEMPLATES["MIT permission"]
     rows = [(1, "some words " * 30 + header + " more words" * 30), (2, "Released under the MIT License."),
