@@ -2,8 +2,9 @@
 
 Rules find e-mail addresses, IP addresses, card numbers and phone numbers in
 their full form. Later mentions are often shorter (a phone number without its
-country code), so every other token with a digit or an ``@`` becomes a node of
-a conditional random field. Neighbouring nodes are linked, and so are mentions
+country code) and may be written in groups of digits, which are joined. So they
+and every other token with a digit or an ``@`` become nodes of a conditional
+random field. Neighbouring nodes are linked, and so are mentions
 of the same or a similar token, however far apart. Loopy message passing over
 these links gives all mentions of one thing the same label within a document.
 """
@@ -32,6 +33,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_GROUP = re.compile(r"[0-9]+")
+_BETWEEN = re.compile(r"[ ().-]{1,3}")
 _MARK = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 _EDGE = " \t\"'`()[]{}<>|*#$&!?,;:.=/\\%"
@@ -101,8 +104,44 @@ def _node(text: str, start: int, end: int, label: int | None) -> Node:
     return Node(start, end, shape, digits[-7:] if len(digits) >= 7 and "@" not in token else token.casefold(), label)
 
 
+def grouped_mentions(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+    """Where digit groups outside the spans together repeat the end of a card or phone number that the rules have found.
+
+    At least seven digits must agree; a zero may stand before them, as in national phone numbers.
+    """
+    numbers = {_digits(text[s.start:s.end]) for s in spans if KINDS[s.kind] in ("card", "phone")}
+    ends = {number[-k:] for number in numbers for k in range(7, len(number) + 1)}
+    if not ends:
+        return []
+    out, groups, i, passed, covered = [], [m.span() for m in _GROUP.finditer(text)], 0, 0, 0
+    while i < len(groups):
+        start = groups[i][0]
+        while passed < len(spans) and spans[passed].start <= start:
+            covered = max(covered, spans[passed].end)
+            passed += 1
+        limit = spans[passed].start if passed < len(spans) else len(text)
+        digits, last = "", None
+        if start >= covered and not (start and (text[start - 1].isalnum() or text[start - 1] == "@")):
+            for j in range(i, len(groups)):
+                a, b = groups[j]
+                if b > limit or len(digits) + b - a > 20 or j > i and not _BETWEEN.fullmatch(text, groups[j - 1][1], a):
+                    break
+                digits += text[a:b]
+                if j > i and (digits in ends or digits[0] == "0" and digits[1:] in ends) and not text[b:b + 1].isalnum():
+                    last = j
+        if last is None:
+            i += 1
+        else:
+            opened = start > covered and text[start - 1] == "(" and ")" in text[start:groups[last][1]]
+            out.append((start - opened, groups[last][1]))
+            i = last + 1
+    return out
+
+
 def nodes(text: str, spans: list[Span]) -> list[Node]:
-    """What the rules have found and every other token with a digit or ``@``, in order."""
+    """What the rules have found, its mentions in digit groups, and every other token with a digit or ``@``, in order."""
+    known = sorted([(s.start, s.end, s.kind) for s in spans] + [(a, b, None) for a, b in grouped_mentions(text, spans)],
+                   key=lambda k: k[0])
     out, i, covered = [], 0, 0
     for m in _TOKEN.finditer(text):
         token = m[0].strip(_EDGE)
@@ -110,9 +149,9 @@ def nodes(text: str, spans: list[Span]) -> list[Node]:
             continue
         start = m.start() + m[0].index(token)
         end = start + len(token)
-        while i < len(spans) and spans[i].start < end:
-            out.append(_node(text, spans[i].start, spans[i].end, spans[i].kind))
-            covered = max(covered, spans[i].end)
+        while i < len(known) and known[i][0] < end:
+            out.append(_node(text, *known[i]))
+            covered = max(covered, known[i][1])
             i += 1
         if start >= covered:
             out.append(_node(text, start, end, None))

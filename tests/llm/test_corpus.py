@@ -75,6 +75,15 @@ def test_random_field_completes_a_later_mention():
     assert personal_data.written(spans) == "phone:5:22,phone:26:34"
 
 
+@pytest.mark.parametrize("later", ["555 123 4567", "(555) 123-4567", "555.123.4567", "555-123-4567", "(0555) 123 4567", "123 4567"])
+def test_later_mentions_in_digit_groups_are_found_whole(later):
+    potentials = personal_data.learn([f"call +1 (017) 555-{i:04} or 555-{i:04} today" for i in range(50)])
+    text = f"call +1 (555) 123-4567 now, or {later} on 12 13 days"  # made-up numbers
+    start = text.index(", or ") + 5
+    assert personal_data.written(personal_data.all_spans(text, potentials)[1]) == f"phone:5:22,phone:{start}:{start + len(later)}"
+    assert personal_data.grouped_mentions(text + ", not 555 765 4321", personal_data.rule_spans(text)) == [(start, start + len(later))]
+
+
 def test_personal_data_rules(docs):
     rows = _by_id(personal_data.find_personal_data(docs))
     last = rows[len(_texts()) - 1]
