@@ -149,6 +149,24 @@ def test_licenses_are_found_where_they_stand(spark):
     assert [found[i].n_licenses for i in (3, 4, 5)] == [0, 0, 0]
 
 
+def test_versions_and_relatives_of_a_license_are_told_apart(spark):
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published "
+              "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    gpl2, gpl3 = (header.format("program", "General Public License", v) for v in (2, 3))
+    texts = {
+        gpl2: ["GPL-2.0 header"], gpl3: ["GPL-3.0 header"], f"{gpl2}\n{gpl3}": ["GPL-2.0 header", "GPL-3.0 header"],
+        header.format("library", "Lesser General Public License", "2.1"): ["LGPL-2.1 header"],
+        header.format("program", "Lesser General Public License", 3): ["LGPL-3.0 header"],
+        header.format("program", "Affero General Public License", 3): ["AGPL-3.0 header"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0 notice"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0 statement"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc.": ["LGPL-3.0 text"],
+    }
+    rows = [(i, "some words " * 9 + text + " more words" * 9) for i, text in enumerate(texts)]
+    found = _by_id(licenses.license_scan(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert [[x.license for x in found[i].licenses] for i in range(len(texts))] == list(texts.values())
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     rows = [r for r in simhash.near_duplicates(docs).collect() if r.doc_id is not None]
     label = {r.doc_id: r.doc_id for r in rows}
