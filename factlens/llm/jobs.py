@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factlens.llm import (byte_bpe, credentials, decontamination, licenses, line_dedup, personal_data, quality_rules,
-                          sharding, simhash, token_counts)
+                          sharding, simhash, token_counts, toxicity)
 from factlens.session import store_path
 from factlens.sources.tables import read_table
 
 
+#: Labelled documents that toxicity is learned from, about and at most.
+TOXICITY_EXAMPLES = 20_000
+
+
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -95,3 +99,16 @@ def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), store_path(spark, data_dir, "slot_map"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learned from ``labels`` without the third of ids held out for tests."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    share = min(1.0, TOXICITY_EXAMPLES / max(1, labels.count()))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+    grammar = toxicity.learn_grammar(docs.join(F.broadcast(drawn), "doc_id"))  # the drawn labels are few
+    return toxicity.score_documents(docs, grammar).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
