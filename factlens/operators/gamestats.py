@@ -79,51 +79,124 @@ def _finish(long: DataFrame, rank_cohort: Sequence[str]) -> DataFrame:
 
 SEASON_COLUMNS = ("stat_object", "season", "team_id", "player_id", "stat_name", "stat_value", "count",
                   "dense_rank")
+ENTITY = ("stat_object", "season", "team_id", "player_id")
+PROGRESS_SCHEMA = ("stat_object string, season string, team_id bigint, player_id bigint, stat_name string, "
+                   "stat_value double, count bigint, dense_rank int, as_of date")
 
 
-def game_stats_season(gamelogs: DataFrame) -> DataFrame:
-    """Season totals of every counting statistic per team and player."""
-    fields = counting_stats(gamelogs)
-    entries = current_entries(gamelogs)
-    agg = entries.groupBy(F.col("feed_object").alias("stat_object"), "season", "team_id", "player_id") \
-        .agg(*_sum_and_count(fields))
-    long = agg.select("stat_object", "season", "team_id", "player_id", F.inline(_stat_entries(fields)))
-    return _finish(long, ["stat_object", "season", "stat_name"]).select(*SEASON_COLUMNS)
+def day_totals(entries: DataFrame) -> DataFrame:
+    """Sums of every counting statistic per team or player and game day (UTC; NULL without a start time).
 
+    ``entries`` are current entries. Sums of days add up to the totals of any
+    period, so a reloaded day changes its own rows only. Column ``_v_<name>``
+    holds a statistic's sum and ``_c_<name>`` the entries in which it is positive.
+    """
+    return entries.groupBy(F.col("feed_object").alias("stat_object"), "season", "team_id", "player_id",
+                           utc_date("game_time").alias("game_day")).agg(*_sum_and_count(counting_stats(entries)))
+
+
+def _stat_names(days: DataFrame) -> list[tuple[str, str]]:
+    return [("", c[3:]) for c in days.columns if c.startswith("_v_")]
+
+
+def _merged(days: DataFrame, *by: str) -> DataFrame:
+    """Totals per team or player (and ``by``) over several days, in long form."""
+    sums = [F.sum(c).alias(c) for c in days.columns if c.startswith(("_v_", "_c_"))]
+    return days.groupBy(*ENTITY, *by).agg(*sums).select(*ENTITY, *by, F.inline(_stat_entries(_stat_names(days))))
 
-def game_stats_trailing_days(gamelogs: DataFrame, as_of, intervals: Sequence[int] = (7, 30),
-                             prev: int = 0) -> DataFrame:
-    """Totals over trailing windows ``[as_of-(N+prev-1), as_of-prev]`` of game dates.
 
-    Each entry is expanded only into the windows it falls in, so all windows
-    share one aggregation.
+def with_league(stats: DataFrame, teams: DataFrame) -> DataFrame:
+    """``stats`` with the league of the row's team; NULL where the team is NULL or unknown."""
+    return stats.join(teams.select(F.col("id").alias("team_id"), "league"), "team_id", "left")
+
+
+def season_totals(days: DataFrame, teams: DataFrame) -> DataFrame:
+    """Season totals from ``day_totals`` rows, ranked within the team's league."""
+    return _finish(with_league(_merged(days), teams), ["league", "stat_object", "season", "stat_name"]) \
+        .select(*SEASON_COLUMNS)
+
+
+def game_stats_season(gamelogs: DataFrame, teams: DataFrame) -> DataFrame:
+    """Season totals of every counting statistic per team and player, ranked within the league.
+
+    Rows whose team is NULL or unknown are ranked together, as a league of their own.
     """
+    return season_totals(day_totals(current_entries(gamelogs)), teams)
+
+
+def _windows(as_of, intervals: Sequence[int], prev: int) -> list[tuple[str, dt.date, dt.date]]:
+    """(name, first day, last day) of each trailing window ``[as_of-(N+prev-1), as_of-prev]``."""
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
-    fields = counting_stats(gamelogs)
-    windows = []
-    for n in intervals:
-        lo, hi = as_of - dt.timedelta(days=n + prev - 1), as_of - dt.timedelta(days=prev)
-        windows.append((f"last{n}days", lo, hi))
-    overall_lo = min(w[1] for w in windows)
-    overall_hi = max(w[2] for w in windows)
-    entries = current_entries(gamelogs).withColumn("_gd", utc_date("game_time")) \
-        .where(F.col("_gd").between(F.lit(overall_lo), F.lit(overall_hi)))
-    tf = F.array(*[F.struct(F.lit(name).alias("stat_timeframe"),
-                            F.lit(f"{lo.isoformat()}...{hi.isoformat()}").alias("competition_day"),
-                            F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for name, lo, hi in windows])
-    expanded = entries.withColumn("_tf", F.explode(F.filter(tf, lambda w: (F.col("_gd") >= w["lo"])
-                                                              & (F.col("_gd") <= w["hi"]))))
-    agg = expanded.groupBy(F.col("feed_object").alias("stat_object"), "season", "team_id", "player_id",
-                           F.col("_tf.stat_timeframe").alias("stat_timeframe"),
-                           F.col("_tf.competition_day").alias("competition_day")) \
-        .agg(*_sum_and_count(fields))
-    long = agg.select("stat_object", "season", "team_id", "player_id", "stat_timeframe", "competition_day",
-                      F.inline(_stat_entries(fields)))
+    return [(f"last{n}days", as_of - dt.timedelta(days=n + prev - 1), as_of - dt.timedelta(days=prev)) for n in intervals]
+
+
+def _in_frames(days: DataFrame, windows: Sequence[tuple[str, dt.date, dt.date]], season: bool = False) -> DataFrame:
+    """Day rows once for each window that their day falls in, and once for the season if asked for."""
+    frames = [F.struct(F.lit(name).alias("stat_timeframe"), F.lit(f"{lo.isoformat()}...{hi.isoformat()}").alias("competition_day"),
+                       F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for name, lo, hi in windows]
+    if season:
+        no_day = F.lit(None).cast("date")
+        frames.append(F.struct(F.lit("season").alias("stat_timeframe"), F.lit("N/A").alias("competition_day"),
+                               no_day.alias("lo"), no_day.alias("hi")))
+    held = F.filter(F.array(*frames), lambda w: w["lo"].isNull() | F.col("game_day").between(w["lo"], w["hi"]))
+    return days.select("*", F.inline(held)).drop("lo", "hi")
+
+
+def trailing_totals(days: DataFrame, as_of, intervals: Sequence[int] = (7, 30), prev: int = 0) -> DataFrame:
+    """Totals over trailing windows from ``day_totals`` rows; only the windows' days are read."""
+    windows = _windows(as_of, intervals, prev)
+    recent = days.where(F.col("game_day").between(F.lit(min(w[1] for w in windows)), F.lit(max(w[2] for w in windows))))
+    long = _merged(_in_frames(recent, windows), "stat_timeframe", "competition_day")
     return _finish(long, ["stat_object", "season", "stat_timeframe", "stat_name"]) \
         .select(*SEASON_COLUMNS, "stat_timeframe", "competition_day")
 
 
+def game_stats_trailing_days(gamelogs: DataFrame, as_of, intervals: Sequence[int] = (7, 30),
+                             prev: int = 0) -> DataFrame:
+    """Totals over trailing windows ``[as_of-(N+prev-1), as_of-prev]`` of game dates."""
+    return trailing_totals(day_totals(current_entries(gamelogs)), as_of, intervals, prev)
+
+
+def season_progress(days: DataFrame, teams: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """Season totals and league ranks as they stood after each game day, from ``day_totals`` rows.
+
+    A season's dates are the days on which any of its entries falls. A team or
+    player is listed from its first day on. ``since`` leaves out earlier dates.
+    """
+    dated = days.where(F.col("game_day").isNotNull())
+    # One row per season with its days, which the calendar bounds: small enough to broadcast.
+    calendar = dated.groupBy("season").agg(F.collect_set("game_day").alias("_days"))
+    own = Window.partitionBy(*ENTITY).orderBy("game_day")
+    so_far = own.rowsBetween(Window.unboundedPreceding, 0)
+    running = dated.select(*ENTITY, "game_day", F.lead("game_day").over(own).alias("_next"),
+                           *[F.sum(c).over(so_far).alias(c) for c in days.columns if c.startswith(("_v_", "_c_"))])
+    season = running["season"].eqNullSafe(calendar["season"])
+    standing = running.join(F.broadcast(calendar), season).drop(calendar["season"]).withColumn("as_of", F.explode(F.filter(
+        "_days", lambda d: (d >= F.greatest("game_day", F.lit(since))) & (F.col("_next").isNull() | (d < F.col("_next"))))))
+    long = standing.select("as_of", *ENTITY, F.inline(_stat_entries(_stat_names(days))))
+    return _finish(with_league(long, teams), ["as_of", "league", "stat_object", "season", "stat_name"]) \
+        .select("as_of", *SEASON_COLUMNS)
+
+
+def reconcile_game_logs(gamelogs: DataFrame) -> DataFrame:
+    """Statistics in which a team's logged total of a game differs from the sum over its players.
+
+    Only sides with entries of both kinds are compared; NULL fields count as 0.
+    """
+    fields = counting_stats(gamelogs)
+    entries = current_entries(gamelogs).where("game_id is not null and team_id is not null")
+    is_team = F.col("feed_object") == "team"
+    sums = [F.coalesce(F.sum(F.when(side, F.col(f"stats.{group}.{name}"))), F.lit(0)).alias(f"_{kind}_{name}")
+            for group, name in fields for kind, side in (("t", is_team), ("p", F.col("feed_object") == "player"))]
+    sides = entries.groupBy("game_id", "team_id").agg(
+        F.count_if(is_team).alias("_teams"), F.count_if(F.col("feed_object") == "player").alias("_players"), *sums)
+    pairs = F.array(*[F.struct(F.lit(name).alias("stat_name"), F.col(f"_t_{name}").alias("team_value"),
+                               F.col(f"_p_{name}").alias("players_value")) for _, name in fields])
+    return (sides.where("_teams > 0 and _players > 0").select("game_id", "team_id", F.inline(pairs))
+            .where("team_value <> players_value").withColumn("difference", F.col("team_value") - F.col("players_value")))
+
+
 def game_stats_per_game(gamelogs: DataFrame) -> DataFrame:
     """Per-game values of every counting statistic, ranked across all games."""
     fields = counting_stats(gamelogs)
@@ -338,33 +411,15 @@ def incomplete_days(games: DataFrame, plays: DataFrame) -> DataFrame:
     return per_day.where(F.col("missing") > 0)
 
 
-def game_stats_timeframes(gamelogs: DataFrame, as_of, intervals: Sequence[int] = (7, 30),
+def game_stats_timeframes(gamelogs: DataFrame, teams: DataFrame, as_of, intervals: Sequence[int] = (7, 30),
                           prev: int = 0) -> DataFrame:
     """Season and trailing-window totals in one aggregation.
 
-    Every entry is tagged with ``season`` and with each trailing window its
-    game date falls in, so one shuffle serves all timeframes. Ranks are per
-    (stat_object, season, stat_timeframe, stat_name); season rows carry
-    competition_day ``N/A``.
+    Season rows are ranked within their league and carry competition_day
+    ``N/A``; window rows are ranked across leagues.
     """
-    if isinstance(as_of, str):
-        as_of = dt.date.fromisoformat(as_of)
-    fields = counting_stats(gamelogs)
-    frames = [F.struct(F.lit("season").alias("stat_timeframe"), F.lit("N/A").alias("competition_day"),
-                       F.lit(None).cast("date").alias("lo"), F.lit(None).cast("date").alias("hi"))]
-    for n in intervals:
-        lo, hi = as_of - dt.timedelta(days=n + prev - 1), as_of - dt.timedelta(days=prev)
-        frames.append(F.struct(F.lit(f"last{n}days").alias("stat_timeframe"),
-                               F.lit(f"{lo.isoformat()}...{hi.isoformat()}").alias("competition_day"),
-                               F.lit(lo).alias("lo"), F.lit(hi).alias("hi")))
-    entries = current_entries(gamelogs).withColumn("_gd", utc_date("game_time"))
-    tagged = entries.withColumn("_tf", F.explode(F.filter(
-        F.array(*frames), lambda w: w["lo"].isNull() | ((F.col("_gd") >= w["lo"]) & (F.col("_gd") <= w["hi"])))))
-    agg = tagged.groupBy(F.col("feed_object").alias("stat_object"), "season", "team_id", "player_id",
-                         F.col("_tf.stat_timeframe").alias("stat_timeframe"),
-                         F.col("_tf.competition_day").alias("competition_day")) \
-        .agg(*_sum_and_count(fields))
-    long = agg.select("stat_object", "season", "team_id", "player_id", "stat_timeframe", "competition_day",
-                      F.inline(_stat_entries(fields)))
-    return _finish(long, ["stat_object", "season", "stat_timeframe", "stat_name"]) \
+    days = day_totals(current_entries(gamelogs))
+    long = _merged(_in_frames(days, _windows(as_of, intervals, prev), season=True), "stat_timeframe", "competition_day")
+    ranked = with_league(long, teams).withColumn("league", F.when(F.col("stat_timeframe") == "season", F.col("league")))
+    return _finish(ranked, ["league", "stat_object", "season", "stat_timeframe", "stat_name"]) \
         .select(*SEASON_COLUMNS, "stat_timeframe", "competition_day")

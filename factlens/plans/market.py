@@ -12,6 +12,7 @@ from factlens.operators import market as mk
 from factlens.operators.definitions import load_definitions
 from factlens.session import store_path
 from factlens.sources.tables import Tables
+from factlens.sources.versions import publish
 
 AS_OF = dt.date(2026, 12, 31)
 PERIOD_START = dt.date(2026, 10, 1)
@@ -67,8 +68,7 @@ def finance_stats(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """The market statistics job: computes the long statistics table, replaces
     the stored one and returns the stored rows."""
     path = store_path(spark, data_dir, "finance_stats")
-    _stats(spark, data_dir, as_of).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(_stats(spark, data_dir, as_of), path)
 
 
 def custom_finance_stats(spark: SparkSession, data_dir: str, as_of=AS_OF, stats=CUSTOM_STATS) -> DataFrame:

@@ -49,7 +49,7 @@ def _bound(t: Tables) -> DataFrame:
     # Later steps join the bound rows back to their own aggregates several
     # times; a checkpoint keeps each of those plans from re-planning the stats.
     return checkpointed(qs.bind_questions(clean_enabled(t.question_defs, "sports"),
-                                          gs.game_stats_season(t.gamelogs)))
+                                          gs.game_stats_season(t.gamelogs, t.teams)))
 
 
 def _candidates(t: Tables) -> DataFrame:

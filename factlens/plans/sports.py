@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from factlens.operators import gamestats as gs
 from factlens.operators import plays as pl
 from factlens.operators.definitions import load_definitions
-from factlens.session import store_path
+from factlens.session import checkpointed, store_path
+from factlens.sources import ingest
 from factlens.sources.tables import Tables
+from factlens.sources.versions import day_digests, first_changed_day, publish, published
 
 SEASON_END = dt.date(2026, 9, 28)
 TRAILING_DAYS = (7, 30)
@@ -32,7 +34,8 @@ PLAYER_METRICS = (
 
 def game_stats_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season totals per team and player with league dense rank."""
-    return gs.game_stats_season(Tables(spark, data_dir).gamelogs)
+    t = Tables(spark, data_dir)
+    return gs.game_stats_season(t.gamelogs, t.teams)
 
 
 def game_stats_trailing_days(spark: SparkSession, data_dir: str, as_of=SEASON_END) -> DataFrame:
@@ -45,6 +48,39 @@ def game_stats_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return gs.game_stats_per_game(Tables(spark, data_dir).gamelogs)
 
 
+def ingest_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the game-log feed by game day and return the landed entries' keys."""
+    path = store_path(spark, data_dir, "game_logs")
+    ingest.land_game_logs(Tables(spark, data_dir).gamelogs, path)
+    return ingest.landed_game_logs(spark, path).select(*gs.ENTRY_KEYS, "season", "game_day", "last_updated_on")
+
+
+def reconcile_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team totals of a game that differ from the sum over the team's players."""
+    return gs.reconcile_game_logs(Tables(spark, data_dir).gamelogs)
+
+
+def season_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season totals and league ranks after each game day, kept as a history by date.
+
+    Totals per day are compared with those of the last run. Only dates from the
+    first changed day on are written again.
+    """
+    t = Tables(spark, data_dir)
+    path = store_path(spark, data_dir, "season_progress")
+    days = checkpointed(gs.day_totals(gs.current_entries(t.gamelogs)))
+    digests = day_digests(gs.with_league(days, t.teams), "game_day")
+    since = first_changed_day(digests, published(spark, f"{path}/days"))
+    if since is not None:
+        ingest.write_partitions(gs.season_progress(days, t.teams, since), f"{path}/history", "as_of")
+        publish(digests, f"{path}/days")
+    history = ingest.stored_table(spark, f"{path}/history", gs.PROGRESS_SCHEMA)
+    # a date without entries any more keeps its old rows in the store, but is no date of the season
+    dates = days.select("season", F.col("game_day").alias("as_of")).distinct()
+    same = history["season"].eqNullSafe(dates["season"]) & (history["as_of"] == dates["as_of"])
+    return history.join(F.broadcast(dates), same, "left_semi").select("as_of", *gs.SEASON_COLUMNS)
+
+
 def season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked statistics of every team and player from the season-total feed."""
     return gs.season_stats(Tables(spark, data_dir).season_feeds)
@@ -57,20 +93,19 @@ def custom_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Composed season ratios (hit average per 1,000 at-bats, reach rate)."""
-    season = gs.game_stats_season(Tables(spark, data_dir).gamelogs)
-    return gs.season_ratio_stats(season, SEASON_RATIOS)
+    return gs.season_ratio_stats(game_stats_season(spark, data_dir), SEASON_RATIOS)
 
 
 def attach_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season statistics with team and player display names."""
     t = Tables(spark, data_dir)
-    return gs.attach_display_names(gs.game_stats_season(t.gamelogs), t.teams, t.players) \
+    return gs.attach_display_names(gs.game_stats_season(t.gamelogs, t.teams), t.teams, t.players) \
         .select(*gs.SEASON_COLUMNS, "team_name", "display_name")
 
 
 def sports_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top and bottom five per season statistic."""
-    return gs.sports_top_lists(gs.game_stats_season(Tables(spark, data_dir).gamelogs), 5)
+    return gs.sports_top_lists(game_stats_season(spark, data_dir), 5)
 
 
 def missing_gamelog_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +126,7 @@ CATALOG_COLUMNS = ("stat_source", "stat_object", "stat_timeframe", "competition_
 
 def _catalog(t: Tables) -> DataFrame:
     # Season and trailing-day totals come from one aggregation of the game logs.
-    timeframes = gs.game_stats_timeframes(t.gamelogs, SEASON_END, TRAILING_DAYS)
+    timeframes = gs.game_stats_timeframes(t.gamelogs, t.teams, SEASON_END, TRAILING_DAYS)
     season = timeframes.where(F.col("stat_timeframe") == "season").select(*gs.SEASON_COLUMNS)
     # Enabled statistic names of a hand-edited sheet: broadcast is bounded.
     enabled = F.broadcast(load_definitions(t.question_defs, "sports").select("stat_name").distinct())
@@ -113,9 +148,8 @@ def stat_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sports statistics job: every enabled statistic in one long table,
     written partitioned by source, replacing the previous output."""
     path = store_path(spark, data_dir, "stats")
-    _catalog(Tables(spark, data_dir)).hint("rebalance", F.col("stat_source")).write.mode("overwrite") \
-        .partitionBy("stat_source").parquet(path)
-    return spark.read.parquet(path).select(*CATALOG_COLUMNS)
+    rows = _catalog(Tables(spark, data_dir)).hint("rebalance", F.col("stat_source"))
+    return publish(rows, path, ["stat_source"]).select(*CATALOG_COLUMNS)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the sports jobs above.
@@ -162,9 +196,40 @@ long AS (
     for group, names in COUNTING_FIELDS.items() for name in names) + """
 )
 SELECT stat_object, season, team_id, player_id, stat_name, stat_value, count,
-       CAST(dense_rank() OVER (PARTITION BY stat_object, season, stat_name ORDER BY stat_value DESC) AS INTEGER)
+       CAST(dense_rank() OVER (PARTITION BY league, stat_object, season, stat_name ORDER BY stat_value DESC) AS INTEGER)
          AS dense_rank
-FROM long WHERE stat_value > 0
+FROM long LEFT JOIN (SELECT id, league FROM teams) ON id = team_id WHERE stat_value > 0
+"""
+
+RECONCILE_GAME_LOGS_SQL = f"""
+WITH e AS (SELECT * FROM ({CURRENT_ENTRIES_SQL}) WHERE game.id IS NOT NULL AND team.id IS NOT NULL),
+v AS (
+""" + "\nUNION ALL\n".join(
+    f"""  SELECT game.id AS game_id, team.id AS team_id, '{name}' AS stat_name,
+         coalesce(sum(stats.{group}.{name}) FILTER (feed_object = 'team'), 0) AS team_value,
+         coalesce(sum(stats.{group}.{name}) FILTER (feed_object = 'player'), 0) AS players_value
+  FROM e GROUP BY ALL HAVING count_if(feed_object = 'team') > 0 AND count_if(feed_object = 'player') > 0"""
+    for group, names in COUNTING_FIELDS.items() for name in names) + """
+)
+SELECT *, team_value - players_value AS difference FROM v WHERE team_value <> players_value
+"""
+
+# Every date's totals on their own, from all entries up to it.
+SEASON_PROGRESS_SQL = f"""
+WITH e AS (SELECT *, CAST(game.start_time AS DATE) AS played FROM ({CURRENT_ENTRIES_SQL}) WHERE game.start_time IS NOT NULL),
+d AS (SELECT DISTINCT season AS s, played AS as_of FROM e),
+long AS (
+""" + "\nUNION ALL\n".join(
+    f"""  SELECT as_of, feed_object AS stat_object, season, team.id AS team_id, player.id AS player_id,
+         '{name}' AS stat_name, round(CAST(sum(stats.{group}.{name}) AS DOUBLE), 2) AS stat_value,
+         count_if(stats.{group}.{name} > 0) AS count
+  FROM e JOIN d ON s IS NOT DISTINCT FROM season AND played <= as_of GROUP BY ALL"""
+    for group, names in COUNTING_FIELDS.items() for name in names) + """
+)
+SELECT as_of, stat_object, season, team_id, player_id, stat_name, stat_value, count,
+       CAST(dense_rank() OVER (PARTITION BY as_of, league, stat_object, season, stat_name ORDER BY stat_value DESC)
+            AS INTEGER) AS dense_rank
+FROM long LEFT JOIN (SELECT id, league FROM teams) ON id = team_id WHERE stat_value > 0
 """
 
 SPORTS_TOP_LISTS_SQL = f"""
@@ -204,6 +269,8 @@ REFERENCE_SQL = {
     "season_stats": SEASON_STATS_SQL,
     "game_stats_season": GAME_STATS_SEASON_SQL,
     "sports_top_lists": SPORTS_TOP_LISTS_SQL,
+    "reconcile_game_logs": RECONCILE_GAME_LOGS_SQL,
+    "season_progress": SEASON_PROGRESS_SQL,
     "missing_gamelog_days": MISSING_GAMELOG_DAYS_SQL,
     "attach_display_names": ATTACH_DISPLAY_NAMES_SQL,
 }

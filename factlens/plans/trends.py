@@ -53,7 +53,7 @@ def trending_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season statistics of the 30 most-trending teams."""
     t = Tables(spark, data_dir)
     scores = tr.trend_zscore(tr.align_trends(t.trend_points))
-    return tr.trending_filter(gs.game_stats_season(t.gamelogs), scores, t.teams, top=30, min_trend=0.0) \
+    return tr.trending_filter(gs.game_stats_season(t.gamelogs, t.teams), scores, t.teams, top=30, min_trend=0.0) \
         .select(*gs.SEASON_COLUMNS)
 
 

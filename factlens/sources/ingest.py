@@ -9,14 +9,20 @@ column before writing; partitions too large for one task are split.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factlens.functions.columns import utc_date
+from factlens.operators.gamestats import current_entries
 from factlens.operators.news import parse_news
+from factlens.session import checkpointed
+from factlens.sources.tables import schema_of
 
 PRICE_FIELDS = ("open", "high", "low", "close", "adjusted_close")
 
@@ -27,6 +33,47 @@ def write_partitions(df: DataFrame, path: str, column: str, fmt: str = "parquet"
      .partitionBy(column).format(fmt).save(path))
 
 
+def stored_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path``, with no rows if nothing was stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def land_game_logs(logs: DataFrame, path: str) -> list[dt.date | None]:
+    """Land game-log entries by game day (UTC), the newest delivery of each, and return the days written.
+
+    Files of several days can hold entries of one game day, so a landed day
+    takes in what is new and keeps the rest; other days are neither read nor
+    written. Loading a file again changes nothing. If a game moves to another
+    date, its former day has to be landed again too.
+    """
+    spark = logs.sparkSession
+    incoming = checkpointed(logs.withColumn("game_day", utc_date("game.start_time")))
+    days = [r.game_day for r in incoming.select("game_day").distinct().collect()]  # as many as the calendar has, at most
+    touched = F.col("game_day").isin([d for d in days if d]) | (F.col("game_day").isNull() & F.lit(None in days))
+    known = stored_table(spark, path, incoming.schema).where(touched)
+    newest = Window.partitionBy("feed_object", "game.id", "team.id", "player.id").orderBy(F.col("last_updated_on").desc())
+    merged = (known.unionByName(incoming).withColumn("_newest", F.row_number().over(newest))
+              .where("_newest = 1").drop("_newest"))
+    write_partitions(checkpointed(merged), path, "game_day")  # read before its folders are replaced
+    return days
+
+
+def landed_game_logs(spark: SparkSession, path: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Landed entries, of the game days from ``first`` to ``last`` if given; only those days' folders are read."""
+    schema = schema_of("gamelogs").add("game_day", "date")
+    days = F.lit(True)
+    if first:
+        days = days & (F.col("game_day") >= first)
+    if last:
+        days = days & (F.col("game_day") <= last)
+    return current_entries(stored_table(spark, path, schema).where(days)).withColumn("game_day", utc_date("game_time"))
+
+
 def replace_content(rows: DataFrame, path: str, code: str) -> DataFrame:
     """Replace one content code's rows in the table at ``path``, also by none; returns the stored rows."""
     place = f"{path}/content_def_code={code}"

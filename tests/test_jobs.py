@@ -107,21 +107,6 @@ def test_packages_are_repeatable_and_avoid_repeats(spark, data_root):
     assert per_package.where(F.col("groups") < F.least(F.col("n"), F.lit(groups))).count() == 0
 
 
-def test_fused_timeframes_equal_separate_aggregations(spark, data_root):
-    import datetime as dt
-
-    from factlens.operators import gamestats as gs
-    from factlens.sources.tables import Tables
-
-    logs = Tables(spark, os.path.join(data_root, "odd")).gamelogs
-    as_of = dt.date(2026, 9, 28)
-    separate = (gs.game_stats_season(logs).withColumn("stat_timeframe", F.lit("season"))
-                .withColumn("competition_day", F.lit("N/A"))
-                .unionByName(gs.game_stats_trailing_days(logs, as_of, (7, 30))))
-    fused = gs.game_stats_timeframes(logs, as_of, (7, 30)).select(*separate.columns)
-    assert sorted(map(tuple, separate.collect()), key=str) == sorted(map(tuple, fused.collect()), key=str)
-
-
 def test_a_reloaded_date_without_valid_rows_loses_its_old_ones(spark, tmp_path):
     schema = ("symbol string, exchange string, bar_date date, open double, high double, low double, close double, "
               "adjusted_close double, volume bigint")
