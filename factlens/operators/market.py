@@ -310,6 +310,22 @@ def list_members(rows: DataFrame, cohort: Sequence[str], k: int = 5) -> DataFram
     return top_bottom(rows, cohort=cohort, value="stat_value", k=k, keys=["symbol", "exchange"])
 
 
+def sector_means(stats: DataFrame, asked: DataFrame) -> DataFrame:
+    """Mean of each statistic and window in ``asked`` over every sector's members, on the latest date among them.
+
+    ``asked`` has stat_name and stat_rolling_days, a question_code that tells its rows apart
+    with the window, and columns to keep. It comes from the definition sheet, so it is small.
+    """
+    question = ["question_code", "stat_rolling_days"]
+    members = stats.where(F.col("sector").isNotNull()).select("stat_name", "stat_rolling_days", "sector", "stat_date", "stat_value") \
+        .join(F.broadcast(asked), ["stat_name", "stat_rolling_days"])
+    # Sums per date come first, so that the latest date is found among few rows.
+    by_date = members.groupBy(*asked.columns, "sector", "stat_date").agg(F.avg("stat_value").alias("stat_value"),
+                                                                        F.count(F.lit(1)).alias("stocks_count"))
+    return (by_date.withColumn("_latest", F.max("stat_date").over(Window.partitionBy(*question)))
+            .where(F.col("stat_date") == F.col("_latest")).drop("_latest"))
+
+
 def top_bottom_lists(stats: DataFrame, *, stat_name: str | None = None, rolling_days: str | None = None, k: int = 5,
                      sector: str | None = None, index: str | None = "SNP", cap_min: float | None = 1000.0,
                      cap_max: float | None = 1e9) -> DataFrame:

@@ -112,6 +112,36 @@ TIMEFRAME_PHRASES: Mapping[str, Sequence[str]] = {
 }
 
 
+#: Decimals that a value template may ask for, at most.
+MOST_DECIMALS = 9
+
+
+def value_text(value: Column, template: Column) -> Column:
+    """A number as ``INT`` (whole), ``FLOATn`` (n decimals) or ``PCTn`` (n decimals and %); NULL for other templates.
+
+    Halves are rounded away from zero on the number's shortest decimal form, so 1.005 has 1.01 for two decimals.
+    """
+    exact = value.cast("string").try_cast("decimal(38,20)")
+    decimals = F.when(template == "INT", 0).otherwise(
+        F.regexp_extract(template, r"^(?:FLOAT|PCT)(\d+)$", 1).try_cast("int"))
+    text = F.lit(None).cast("string")
+    for n in range(MOST_DECIMALS + 1):
+        text = F.when(decimals == n, F.round(exact, n).cast("string")).otherwise(text)
+    return F.when(F.startswith(template, F.lit("PCT")), F.concat(text, F.lit("%"))).otherwise(text)
+
+
+def filled_text(text: Column, fields: Mapping[str, Column]) -> Column:
+    """``text`` with its placeholders, such as ``{timeframe}``, filled from ``fields``.
+
+    The case of a placeholder doesn't matter. NULL fields fill in nothing,
+    unknown placeholders stay, and what was filled in is not filled again.
+    """
+    values = F.create_map(*[c for name, value in fields.items()
+                            for c in (F.lit("{" + name.lower() + "}"), F.coalesce(value.cast("string"), F.lit("")))])
+    pieces = F.split(text, r"(?=\{)|(?<=\})")
+    return F.array_join(F.transform(pieces, lambda p: F.coalesce(F.try_element_at(values, F.lower(p)), p)), "")
+
+
 def format_value(value: Column, template: Column) -> Column:
     """Format a number by a named value template; unknown names fall back to
     the plain number."""
@@ -121,11 +151,34 @@ def format_value(value: Column, template: Column) -> Column:
     return F.coalesce(out, value.cast("string"))
 
 
+def question_fields(timeframe: Column, days: Column | None = None, season: Column | None = None) -> dict[str, Column]:
+    """What a question's placeholders stand for, from a row with stat_object and name_1 (and season, if none is given)."""
+    return {"timeframe": timeframe, "RollingDays": F.lit(None) if days is None else days, "StatObject": F.col("stat_object"),
+            "SeasonCode": F.col("season") if season is None else season, "StatObjectName": F.col("name_1")}
+
+
+def written_questions(questions: DataFrame, definitions: DataFrame, timeframe: str) -> DataFrame:
+    """Every question as text with both answers and their values as text.
+
+    ``questions`` has domain, content_def_code, definition (the question_code of
+    its definition), question_code, stat_object, season, days, slot_num, name_1,
+    name_2, value_1 and value_2. Both values follow the first template.
+    """
+    known = (definitions.groupBy(F.col("question_code").alias("definition"))
+             .agg(F.min(F.struct("question2objects", "value1_template")).alias("_d")))
+    out = questions.join(F.broadcast(known), "definition", "left")  # a hand-edited sheet: small
+    text = filled_text(F.col("_d.question2objects"), question_fields(F.lit(timeframe), F.col("days")))
+    return out.select("domain", "content_def_code", "question_code", "stat_object", F.col("slot_num").cast("int").alias("slot_num"),
+                      text.alias("question_text"), F.col("name_1").alias("answer_1"), F.col("name_2").alias("answer_2"),
+                      *[value_text(F.col(f"value_{i}"), F.col("_d.value1_template")).alias(f"value_text_{i}") for i in (1, 2)])
+
+
 def render_questions(picked: DataFrame, definitions: DataFrame, seed: int = 0,
                      timeframe: str = "season") -> DataFrame:
     """Question text, answers and formatted values for picked questions.
 
-    ``{timeframe}`` in the definition's text becomes a phrase drawn by seed;
+    ``{timeframe}`` in the definition's text becomes a phrase drawn by seed, and
+    other placeholders take the first side's fields (see ``question_fields``);
     both values use the definition's first value template (answer 1 is always
     the higher value).
     """
@@ -136,7 +189,7 @@ def render_questions(picked: DataFrame, definitions: DataFrame, seed: int = 0,
     pick = F.pmod(seeded_unit_hash(seed, F.col("content_def_code"), F.col("package_no"), F.col("slot_num"),
                                    F.lit("timeframe")), F.lit(len(phrases))) + 1
     phrase = F.element_at(F.array(*[F.lit(p) for p in phrases]), pick.cast("int"))
-    text = F.trim(F.regexp_replace(F.replace(F.col("question2objects"), F.lit("{timeframe}"), phrase), r"\s+", " "))
+    text = F.trim(F.regexp_replace(filled_text(F.col("question2objects"), question_fields(phrase)), r"\s+", " "))
     return out.select(
         "content_def_code", "package_no", "slot_num", "question_code", "stat_object", "season",
         "team_id_1", "player_id_1", "team_id_2", "player_id_2",

@@ -5,10 +5,9 @@ Both helpers avoid sorting a whole cohort inside one task:
 * ``value_ranks`` ranks the *distinct values* of each cohort (a pre-aggregated,
   much smaller table) and joins the ranks back, so a cohort holding a third of
   all rows is spread over many tasks by the (cohort, value) join key.
-* ``top_bottom`` filters ``rank() <= k`` on each end separately; Spark plans
-  that as a group limit applied before the shuffle, so only about k rows (plus
-  ties) per cohort and partition travel. Opposite-end ranks of the kept rows
-  are derived from counts instead of a second full ranking.
+* ``top_bottom`` deals each cohort to parts, keeps both ends of every part in
+  one pass, and ranks what is left. Opposite-end ranks of the kept rows are
+  derived from counts instead of a full ranking.
 """
 
 from __future__ import annotations
@@ -58,6 +57,10 @@ def value_ranks(df: DataFrame, cohort: Sequence[str], value: str, *, dense: str
     return rows.join(ranks, same).select(*cohort, value, *payload, *added)
 
 
+#: Parts that a cohort is dealt to before its ends are ranked.
+PARTS = 32
+
+
 def top_bottom(df: DataFrame, cohort: Sequence[str], value: str, k: int, keys: Sequence[str],
                count_col: str | None = "objects_count") -> DataFrame:
     """Top and bottom ``k`` rows of each cohort by ``value``, ties included.
@@ -68,37 +71,32 @@ def top_bottom(df: DataFrame, cohort: Sequence[str], value: str, k: int, keys: S
     dropped first; ``objects_count`` is the number of ranked rows per cohort.
     ``keys`` identify a row inside its cohort (NULL keys are allowed).
     """
-    cohort, keys = list(cohort), list(keys)
-    rows = df.where(F.col(value).isNotNull())
-    payload = [c for c in rows.columns if c not in set(cohort) | set(keys)]
-    down = Window.partitionBy(*cohort).orderBy(F.col(value).desc())
-    up = Window.partitionBy(*cohort).orderBy(F.col(value).asc())
+    cohort = list(cohort)
+    columns = [*cohort, *keys, *(c for c in df.columns if c not in {*cohort, *keys})]
     frame = (Window.unboundedPreceding, Window.currentRow)
 
-    top = (rows.withColumn("_top", F.rank().over(down)).where(F.col("_top") <= k)
-           .withColumn("_ge", F.count(F.lit(1)).over(down.rangeBetween(*frame)))
-           .withColumn("_bottom", F.lit(None).cast("int")).withColumn("_le", F.lit(None).cast("bigint")))
-    bottom = (rows.withColumn("_bottom", F.rank().over(up)).where(F.col("_bottom") <= k)
-              .withColumn("_le", F.count(F.lit(1)).over(up.rangeBetween(*frame)))
-              .withColumn("_top", F.lit(None).cast("int")).withColumn("_ge", F.lit(None).cast("bigint")))
-    both = top.unionByName(bottom)
-    merged = both.groupBy(*cohort, *keys).agg(
-        *[F.first(c).alias(c) for c in payload],
-        F.max("_top").alias("_top"), F.max("_ge").alias("_ge"),
-        F.max("_bottom").alias("_bottom"), F.max("_le").alias("_le"))
-    sizes = rows.groupBy(*cohort).agg(F.count(F.lit(1)).alias("_size"))
-    out = merged.join(sizes, on=cohort, how="inner")
-    out = out.select(
-        *cohort, *keys, *payload,
-        F.coalesce("_top", F.col("_size") - F.col("_le") + 1).cast("int").alias("top_rank"),
-        F.coalesce("_bottom", F.col("_size") - F.col("_ge") + 1).cast("int").alias("bottom_rank"),
-        F.col("_size").cast("bigint").alias("_size"))
-    out = out.withColumn("top_bottom", F.when(F.col("top_rank") <= k, "TOP").otherwise("BOTTOM"))
-    if count_col:
-        out = out.withColumnRenamed("_size", count_col)
-    else:
-        out = out.drop("_size")
-    return out
+    def ends(by: Sequence[str]):
+        return (Window.partitionBy(*by).orderBy(F.col(value).desc()), Window.partitionBy(*by).orderBy(F.col(value).asc()))
+
+    # Each part keeps the ends of its own rows; one of them carries the part's size.
+    down, up = ends([*cohort, "_part"])
+    dealt = df.where(F.col(value).isNotNull()).withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(PARTS)))
+    left = (dealt.select("*", F.rank().over(down).alias("_top"), F.row_number().over(down).alias("_row"),
+                         F.count(F.lit(1)).over(Window.partitionBy(*cohort, "_part")).alias("_n"),
+                         F.rank().over(up).alias("_bottom"))
+            .where((F.col("_top") <= k) | (F.col("_bottom") <= k)))
+    # What is left holds both ends of the whole cohort, so ranks counted from the near end are right.
+    down, up = ends(cohort)
+    one = F.lit(1)
+    ranked = left.select(*columns, F.rank().over(down).alias("_top"), F.count(one).over(down.rangeBetween(*frame)).alias("_ge"),
+                         F.sum(F.when(F.col("_row") == 1, F.col("_n"))).over(Window.partitionBy(*cohort)).alias("_size"),
+                         F.rank().over(up).alias("_bottom"), F.count(one).over(up.rangeBetween(*frame)).alias("_le")) \
+        .where((F.col("_top") <= k) | (F.col("_bottom") <= k))
+    top = F.when(F.col("_top") <= k, F.col("_top")).otherwise(F.col("_size") - F.col("_le") + 1).cast("int")
+    bottom = F.when(F.col("_bottom") <= k, F.col("_bottom")).otherwise(F.col("_size") - F.col("_ge") + 1).cast("int")
+    return ranked.select(*columns, top.alias("top_rank"), bottom.alias("bottom_rank"),
+                         F.when(F.col("_top") <= k, "TOP").otherwise("BOTTOM").alias("top_bottom"),
+                         *([F.col("_size").alias(count_col)] if count_col else []))
 
 
 def ordered_position(df: DataFrame, order: Sequence[str], position: str = "position",

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factlens.functions.columns import collapse_spaces
 from factlens.operators import market as mk
 from factlens.operators.definitions import load_definitions
+from factlens.operators.ranking import top_bottom
 from factlens.session import store_path
 from factlens.sources.tables import Tables
 from factlens.sources.versions import publish
@@ -131,9 +132,24 @@ def titled_lists(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     cohort = ["question_code", "rolling_days"]
     latest = mk.on_latest_date(bound.where(F.col("stat_value").isNotNull()), cohort)
     listed = mk.list_members(latest, cohort, k)
-    title = F.concat(F.replace(F.col("sentence_regarding_list"), F.lit("{RollingDays}"), F.col("rolling_days")),
-                     F.lit(" "), collapse_spaces("question_description"))
-    return listed.select(*mk.LIST_COLUMNS, "question_code", "rolling_days", title.alias("list_title"))
+    return listed.select(*mk.LIST_COLUMNS, "question_code", "rolling_days", _list_title().alias("list_title"))
+
+
+def _list_title() -> Column:
+    return F.concat(F.replace(F.col("sentence_regarding_list"), F.lit("{RollingDays}"), F.col("rolling_days")),
+                    F.lit(" "), collapse_spaces("question_description"))
+
+
+def sector_lists(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Market sectors ranked by the mean of their members, for every definition about sectors and window length."""
+    defs = load_definitions(Tables(spark, data_dir).question_defs, "finance", extra=("sentence_regarding_list",))
+    asked = defs.where(F.array_contains("stat_objects", "Sector")).select(
+        "question_code", "stat_name", "sentence_regarding_list", "question_description",
+        F.explode(F.transform(F.array_distinct("rolling_days"), lambda d: d.cast("string"))).alias("stat_rolling_days"))
+    means = mk.sector_means(all_finance_stats(spark, data_dir), asked).withColumnRenamed("stat_rolling_days", "rolling_days")
+    listed = top_bottom(means, ["question_code", "rolling_days"], "stat_value", k, ["sector"])
+    return listed.select("question_code", "rolling_days", "stat_date", "sector", "stat_value", "stocks_count", "top_rank",
+                         "bottom_rank", "top_bottom", "objects_count", _list_title().alias("list_title"))
 
 
 def missing_bar_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,6 +263,33 @@ SELECT 'Stock' AS stat_object, days AS stat_rolling_days, code, symbol, name, ty
 FROM s WHERE v IS NOT NULL
 """
 
+# Daily gains and volume sums only; deviations may differ in their last digit between engines.
+SECTOR_LISTS_SQL = f"""
+WITH l AS ({LATEST_SNAPSHOT_SQL}),
+v AS (SELECT l.sector, l.bar_date AS stat_date, 'daily_gain' AS stat_name, '1' AS stat_rolling_days, daily_gain_pct AS stat_value
+      FROM l JOIN ({PREVIOUS_CLOSE_SQL}) USING (code, bar_date)
+      UNION ALL SELECT l.sector, l.bar_date, 'volume_sum', CAST(rolling_days AS VARCHAR), volume_sum
+      FROM l JOIN ({ROLLING_FEATURES_SQL}) USING (code, bar_date)),
+d AS (SELECT trim(question_code) AS question_code, trim(stat_name) AS stat_name, sentence_regarding_list, question_description,
+             unnest(list_distinct(list_transform(string_split(rolling_days, ','), lambda t: trim(t)))) AS rolling_days
+      FROM question_defs WHERE trim(domain) = 'finance' AND lower(trim(doit)) = 'y'
+        AND list_contains(list_transform(string_split(stat_object, ','), lambda t: trim(t)), 'Sector')),
+m AS (SELECT d.*, s.sector, s.stat_date, s.stat_value FROM d JOIN v s
+      ON s.stat_name = d.stat_name AND s.stat_rolling_days = d.rolling_days AND s.sector IS NOT NULL AND s.stat_value IS NOT NULL
+      QUALIFY s.stat_date = max(s.stat_date) OVER (PARTITION BY question_code, rolling_days)),
+a AS (SELECT question_code, rolling_days, stat_date, sector, avg(stat_value) AS stat_value, count(*) AS stocks_count,
+             trim(any_value(sentence_regarding_list)) AS sentence, trim(any_value(question_description)) AS description
+      FROM m GROUP BY question_code, rolling_days, stat_date, sector),
+r AS (SELECT *, rank() OVER (PARTITION BY question_code, rolling_days ORDER BY stat_value DESC) AS top_rank,
+             rank() OVER (PARTITION BY question_code, rolling_days ORDER BY stat_value) AS bottom_rank,
+             count(*) OVER (PARTITION BY question_code, rolling_days) AS objects_count FROM a)
+SELECT question_code, rolling_days, stat_date, sector, stat_value, stocks_count, top_rank, bottom_rank,
+       CASE WHEN top_rank <= 5 THEN 'TOP' ELSE 'BOTTOM' END AS top_bottom, objects_count,
+       replace(coalesce(sentence, ''), '{{RollingDays}}', rolling_days) || ' '
+         || regexp_replace(coalesce(description, ''), '\\s+', ' ', 'g') AS list_title
+FROM r WHERE top_rank <= 5 OR bottom_rank <= 5
+"""
+
 # Engines may disagree in the last rounded digit of a deviation, so this one
 # is compared with a tolerance of one unit in the third decimal.
 TOLERANT_SQL = {"rolling_features": ROLLING_FEATURES_SQL}

@@ -15,11 +15,12 @@ from factlens.operators import questions as qs
 from factlens.operators.definitions import DEFINITION_COLUMNS
 from factlens.operators.definitions import load_definitions as clean_enabled
 from factlens.operators.market import on_latest_date
-from factlens.operators.titles import title_stats
+from factlens.operators.titles import title_definitions, title_stats
 from factlens.plans import market
 from factlens.session import checkpointed, store_path
 from factlens.sources.ingest import append_new_rows, replace_content
 from factlens.sources.tables import Tables
+from factlens.sources.versions import publish
 
 CONTENT_CODE = "BB-2026"
 STOCK_CONTENT_CODE = "FIN-2026"
@@ -157,6 +158,25 @@ def title_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*columns, *SCORE_COLUMNS)
 
 
+def question_bank(spark: SparkSession, data_dir: str, timeframe: str = "this season") -> DataFrame:
+    """The question bank job: all sports, stock and title questions as finished text, stored as one table."""
+    defs = clean_enabled(Tables(spark, data_dir).question_defs)
+    # A title question's definition is the one that gave its type, statistic and genre.
+    titles = title_definitions(defs).groupBy("title_type", "stat", "genre").agg(F.min("question_code").alias("definition"))
+    by_title = (title_questions(spark, data_dir).withColumn("stat", F.substring_index("stat_name", ".", 1))
+                .join(F.broadcast(titles), ["title_type", "stat", "genre"], "left"))
+
+    def common(rows: DataFrame, domain: str, **fields: str) -> DataFrame:
+        own = {"definition": "question_code", "stat_object": "stat_object", "season": None, "days": None} | fields
+        return rows.select(F.lit(domain).alias("domain"), "content_def_code", "question_code", "slot_num", "name_1", "name_2",
+                           "value_1", "value_2", *[(F.col(c) if c else F.lit(None).cast("string")).alias(n) for n, c in own.items()])
+
+    questions = (common(two_answer_questions(spark, data_dir), "sports", season="season")
+                 .unionByName(common(stock_questions(spark, data_dir), "finance", days="stat_rolling_days"))
+                 .unionByName(common(by_title, "titles", definition="definition", stat_object="title_type")))
+    return publish(pk.written_questions(questions, defs, timeframe), store_path(spark, data_dir, "question_bank"))
+
+
 def stat_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort profiles of bound rows restricted to one team, and to a value range."""
     t = Tables(spark, data_dir)

@@ -54,3 +54,11 @@ def test_constituent_trends_match_and_are_stored_once(spark, data_root, folder):
     for _ in range(2):
         history = trends.constituent_trend_import(spark, data_dir).withColumn("points", F.size("series")).drop("series")
         assert_same(history, data_dir, trends.CONSTITUENT_TREND_IMPORT_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sector_lists_match(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    made = market.sector_lists(spark, data_dir).where("question_code like '%daily_gain' or question_code like '%volume_sum'")
+    assert made.count() > 0
+    assert_same(made, data_dir, market.SECTOR_LISTS_SQL)
