@@ -70,11 +70,19 @@ def _sum_and_count(fields: Sequence[tuple[str, str]]) -> list[Column]:
     return cols
 
 
+def _rounded(long: DataFrame) -> DataFrame:
+    """Values rounded to 2 places, positive ones only."""
+    return long.withColumn("stat_value", F.round(F.col("stat_value").cast("double"), 2)).where(F.col("stat_value") > 0)
+
+
 def _finish(long: DataFrame, rank_cohort: Sequence[str]) -> DataFrame:
     """Round to 2 places, keep positive values, dense-rank inside the cohort."""
-    rounded = (long.withColumn("stat_value", F.round(F.col("stat_value").cast("double"), 2))
-               .where(F.col("stat_value") > 0))
-    return value_ranks(rounded, rank_cohort, "stat_value", dense="dense_rank")
+    return value_ranks(_rounded(long), rank_cohort, "stat_value", dense="dense_rank")
+
+
+def unranked_totals(gamelogs: DataFrame) -> DataFrame:
+    """Season totals without ranks, as ratios need them."""
+    return _rounded(_merged(day_totals(current_entries(gamelogs))))
 
 
 SEASON_COLUMNS = ("stat_object", "season", "team_id", "player_id", "stat_name", "stat_value", "count",

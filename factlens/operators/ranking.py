@@ -4,7 +4,8 @@ Both helpers avoid sorting a whole cohort inside one task:
 
 * ``value_ranks`` ranks the *distinct values* of each cohort (a pre-aggregated,
   much smaller table) and joins the ranks back, so a cohort holding a third of
-  all rows is spread over many tasks by the (cohort, value) join key.
+  all rows is spread over many tasks. Cohorts with many values are ranked band by
+  band; only the bands' sizes, a few thousand rows, are then added up as a whole.
 * ``top_bottom`` deals each cohort to parts, keeps both ends of every part in
   one pass, and ranks what is left. Opposite-end ranks of the kept rows are
   derived from counts instead of a full ranking.
@@ -14,47 +15,68 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factlens.session import checkpointed
 
 
+#: Bands per factor e of a value. A band of whole numbers around v has v / 512 values at most.
+BANDS = 512
+
+
+def _band(value: Column) -> Column:
+    """A number that never falls as ``value`` grows, and that neighbouring values share."""
+    v = value.cast("double")
+    return F.when(F.isnan(v), F.lit(float("inf"))).otherwise(F.signum(v) * F.floor(F.log1p(F.abs(v)) * BANDS))
+
+
+def _band_starts(distinct: DataFrame) -> DataFrame:
+    """``distinct`` values with what stands above their band and the totals of their cohort."""
+    bands = distinct.groupBy("_cohort", "_band").agg(
+        F.count(F.lit(1)).alias("_values"), F.sum("_n").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
+    whole = Window.partitionBy("_cohort")
+    above = whole.orderBy(F.col("_band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return distinct.join(bands.select(
+        "_cohort", "_band", F.coalesce(F.sum("_values").over(above), F.lit(0)).alias("_values_above"),
+        F.coalesce(F.sum("_rows").over(above), F.lit(0)).alias("_rows_above"), F.sum("_rows").over(whole).alias("_count"),
+        F.min("_low").over(whole).alias("_min"), F.max("_high").over(whole).alias("_max")), ["_cohort", "_band"])
+
+
 def value_ranks(df: DataFrame, cohort: Sequence[str], value: str, *, dense: str | None = "dense_rank",
                 rank: str | None = None, count: str | None = None, min_value: str | None = None,
-                max_value: str | None = None, value_count: str | None = None) -> DataFrame:
-    """Attach ranks (by ``value`` descending) and cohort statistics to every row.
+                max_value: str | None = None, value_count: str | None = None, many_values: bool = False) -> DataFrame:
+    """Attach ranks (by the number ``value`` descending) and cohort statistics to every row.
 
     Rows with a NULL value are dropped; NULL in a cohort key is a cohort of its own. ``dense`` -> dense rank, ``rank`` ->
     rank with gaps, ``count`` -> rows in the cohort, ``min_value``/``max_value``
     -> cohort extremes, ``value_count`` -> rows sharing the row's value.
+
+    A cohort's different values are sorted by one task. Where their number grows
+    with the data, as that of prices or vote counts does, set ``many_values``: they
+    are then sorted band by band, in a few more steps.
     """
     cohort = list(cohort)
     rows = df.where(F.col(value).isNotNull())
-    distinct = rows.groupBy(*cohort, value).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = Window.partitionBy(*cohort).orderBy(F.col(value).desc())
-    whole = Window.partitionBy(*cohort)
-    cols = []
-    if dense:
-        cols.append(F.dense_rank().over(ordered).cast("int").alias(dense))
-    if rank:
-        above = F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-        cols.append((F.coalesce(above, F.lit(0)) + 1).cast("int").alias(rank))
-    if count:
-        cols.append(F.sum("_n").over(whole).cast("bigint").alias(count))
-    if min_value:
-        cols.append(F.min(value).over(whole).alias(min_value))
-    if max_value:
-        cols.append(F.max(value).over(whole).alias(max_value))
-    if value_count:
-        cols.append(F.col("_n").cast("bigint").alias(value_count))
-    ranks = distinct.select(*(F.col(c).alias(f"_of_{c}") for c in (*cohort, value)), *cols)
-    same = F.col(value) == F.col(f"_of_{value}")
-    for c in cohort:
-        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    # The key is a struct, in which NULL equals NULL.
+    distinct = (rows.groupBy(*cohort, value).agg(F.count(F.lit(1)).alias("_n"))
+                .select(F.struct(*cohort).alias("_cohort"), F.col(value).alias("_value"), "_n"))
+    if many_values:
+        placed, part = _band_starts(distinct.withColumn("_band", _band(F.col("_value")))), ["_cohort", "_band"]
+    else:
+        whole, part = Window.partitionBy("_cohort"), ["_cohort"]
+        totals = {"_count": F.sum("_n").over(whole), "_min": F.min("_value").over(whole), "_max": F.max("_value").over(whole)}
+        placed = distinct.withColumns({"_values_above": F.lit(0), "_rows_above": F.lit(0)} | totals)
+    down = Window.partitionBy(*part).orderBy(F.col("_value").desc())
+    before = F.coalesce(F.sum("_n").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    wanted = {dense: (F.col("_values_above") + F.dense_rank().over(down)).cast("int"),
+              rank: (F.col("_rows_above") + before + 1).cast("int"), count: F.col("_count").cast("bigint"),
+              min_value: F.col("_min"), max_value: F.col("_max"), value_count: F.col("_n").cast("bigint")}
+    added = {name: column for name, column in wanted.items() if name}
+    ranks = placed.select("_cohort", "_value", *[c.alias(n) for n, c in added.items()])
     payload = [c for c in rows.columns if c not in (*cohort, value)]
-    added = [c for c in ranks.columns if c not in {f"_of_{x}" for x in (*cohort, value)}]
-    return rows.join(ranks, same).select(*cohort, value, *payload, *added)
+    return rows.join(ranks, (F.struct(*cohort) == F.col("_cohort")) & (F.col(value) == F.col("_value"))) \
+        .select(*cohort, value, *payload, *added)
 
 
 #: Parts that a cohort is dealt to before its ends are ranked.

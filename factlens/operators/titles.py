@@ -36,7 +36,7 @@ def title_stats(titles: DataFrame, definitions: DataFrame, min_votes: int = MIN_
     out = rows.select("title_type", "genre", "start_year", "tconst", name.alias("stat_name"),
                       F.round(F.element_at("_values", F.col("stat")), 2).alias("stat_value"),
                       F.col("num_votes").alias("count")).where(F.col("stat_value") > 0)
-    return value_ranks(out, ["title_type", "genre", "stat_name"], "stat_value", dense="dense_rank") \
+    return value_ranks(out, ["title_type", "genre", "stat_name"], "stat_value", many_values=True) \
         .select("title_type", "genre", "start_year", "tconst", "stat_name", "stat_value", "count", "dense_rank")
 
 

@@ -93,7 +93,7 @@ def custom_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Composed season ratios (hit average per 1,000 at-bats, reach rate)."""
-    return gs.season_ratio_stats(game_stats_season(spark, data_dir), SEASON_RATIOS)
+    return gs.season_ratio_stats(gs.unranked_totals(Tables(spark, data_dir).gamelogs), SEASON_RATIOS)
 
 
 def attach_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,12 +127,11 @@ CATALOG_COLUMNS = ("stat_source", "stat_object", "stat_timeframe", "competition_
 def _catalog(t: Tables) -> DataFrame:
     # Season and trailing-day totals come from one aggregation of the game logs.
     timeframes = gs.game_stats_timeframes(t.gamelogs, t.teams, SEASON_END, TRAILING_DAYS)
-    season = timeframes.where(F.col("stat_timeframe") == "season").select(*gs.SEASON_COLUMNS)
     # Enabled statistic names of a hand-edited sheet: broadcast is bounded.
     enabled = F.broadcast(load_definitions(t.question_defs, "sports").select("stat_name").distinct())
     logs = (timeframes.join(enabled, on="stat_name", how="left_semi")
             .withColumn("stat_source", F.lit("GameLogs")))
-    ratios = (gs.season_ratio_stats(season, SEASON_RATIOS)
+    ratios = (gs.season_ratio_stats(gs.unranked_totals(t.gamelogs), SEASON_RATIOS)
               .withColumn("stat_timeframe", F.lit("season")).withColumn("competition_day", F.lit("N/A")))
     situational = pl.situational_stats(pl.enrich_plays(pl.current_plays(t.plays), t.games, t.teams))
     pbp = situational.select(

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from factlens.operators import gamestats as gs
@@ -243,3 +245,16 @@ def test_season_values_round_as_written_and_count_repeats(spark):
     got = gs.season_stats(spark.createDataFrame(docs, schema))
     assert sorted((r.team_id, r.stat_name, r.stat_value, r["count"], r.dense_rank) for r in got.collect()) == [
         (1, "batting_avg", 0.24, 1, 2), (1, "hits", 5.0, 2, 2), (2, "batting_avg", 1.01, 1, 1), (2, "hits", 9.0, 1, 1)]
+
+
+@pytest.mark.parametrize("many", [False, True])
+def test_ranks_equal_window_ranks(spark, many):
+    pick = random.Random(2)
+    values = [0.0, -0.0, 1e-9, -1e-9, 1.5, -2.0, -2.5, 1e12, 1e12 + 1, float("inf"), None] + [float(pick.randint(-3000, 90000)) for _ in range(3000)]
+    rows = spark.createDataFrame([(pick.choice(["a", "b", None]), i, v) for i, v in enumerate(values)], "c string, i int, v double")
+    w = Window.partitionBy("c")
+    down = w.orderBy(F.col("v").desc())
+    want = rows.where("v is not null").select("c", "v", "i", F.dense_rank().over(down).alias("d"), F.rank().over(down).alias("r"),
+                                              F.count("*").over(w).alias("n"), F.min("v").over(w).alias("lo"), F.max("v").over(w).alias("hi"))
+    found = value_ranks(rows, ["c"], "v", dense="d", rank="r", count="n", min_value="lo", max_value="hi", many_values=many)
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
