@@ -223,6 +223,9 @@ def _described_lengths(benchmark: DataFrame) -> list[int]:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without a word that is hit; columns stay as they are."""
+    """The documents without a word that is hit; columns stay as they are.
+
+    Documents are told apart by id, so those without one are not tested and stay.
+    """
     hit = benchmark_hits(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("_id")).distinct()
     return docs.join(hit, docs["doc_id"] == hit["_id"], "left_anti")

@@ -88,7 +88,7 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", max_documents: int
 
 def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int = 100,
                      min_left: float = 0.3) -> DataFrame:
-    """Statistics, boilerplate and verdict for each document, without its text.
+    """Statistics, boilerplate and verdict for each document, with the hash of its text in place of it.
 
     ``boilerplate`` lists the keys of a document's boilerplate lines and
     ``boilerplate_chars`` their length. ``kept`` is false for a document that
@@ -98,7 +98,7 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int =
     and its lines don't count as boilerplate. Rows without an id are judged on
     their own text only; rows that share an id share their boilerplate.
     """
-    own = text_statistics(docs.select("doc_id", "text")).drop("text")
+    own = text_statistics(docs.select("doc_id", "text")).withColumn("text_hash", F.xxhash64("text")).drop("text")
     found = (_line_keys(docs, host).join(boilerplate_lines(docs, host, max_documents), "line")
              .groupBy("doc_id").agg(F.collect_set("line").alias("boilerplate"),
                                     F.sum("chars").alias("boilerplate_chars"),
@@ -119,13 +119,14 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int =
 def apply_quality(docs: DataFrame, host: str = "source", max_documents: int = 100, min_left: float = 0.3) -> DataFrame:
     """The documents that pass, without their boilerplate lines; columns stay as they are.
 
-    Other lines are not altered. Documents without an id pass or fail on their own text.
+    Other lines are not altered. Documents without an id, or that share one, pass or fail on their own text.
     """
     verdicts = (quality_verdicts(docs, host, max_documents, min_left)
-                .groupBy(F.col("doc_id").alias("_id")).agg(F.min("kept").alias("_kept"), F.first("boilerplate").alias("_drop")))
+                .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.min("kept").alias("_kept"), F.first("boilerplate").alias("_drop")))
     drop = verdicts["_drop"]
     left = F.filter(F.split(docs["text"], "\n"), lambda line: ~F.array_contains(
         drop, F.xxhash64(docs[host], F.lower(F.btrim(line, F.lit(_BLANKS))))))
     text = F.when(drop.isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
-    return (docs.join(verdicts, docs["doc_id"].eqNullSafe(verdicts["_id"])).where(verdicts["_kept"])
+    same = docs["doc_id"].eqNullSafe(verdicts["_id"]) & (F.xxhash64(docs["text"]) == verdicts["_hash"])
+    return (docs.join(verdicts, same).where(verdicts["_kept"])
             .select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns)))

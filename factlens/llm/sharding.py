@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factlens.sources.versions import publish, published
+
 #: Slots; the slot map and the totals that it is made from have this many rows at most.
 SLOTS = 8192
 
@@ -71,33 +72,27 @@ def edited_map(sizes: dict[int, int], shards: int, before: dict[int, int] | None
     return {slot: shard for shard, slots in held.items() for slot in slots}
 
 
-def stored_map(spark: SparkSession, path: str) -> tuple[int, dict[int, int]]:
-    """The newest version of the slot map at ``path`` and its number; -1 and no slots if there is none."""
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return -1, {}
-        raise
-    newest = versions.agg(F.max("version")).first()[0]
-    return newest, {r.slot: r.shard for r in versions.where(F.col("version") == newest).collect()}
+def stored_map(spark: SparkSession, path: str) -> dict[int, int]:
+    """The newest complete version of the slot map at ``path``; no slots if there is none."""
+    slots = published(spark, path)
+    return {} if slots is None else {r.slot: r.shard for r in slots.collect()}
 
 
 def assign_shards(docs: DataFrame, map_path: str, shards: int = 16) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot of each row; ``slot`` counts a shard's rows from 0.
 
     The slot map is read from ``map_path`` (its newest version), edited if the
-    shards are uneven, and stored there as a new version if it changed. Each row
-    of ``docs`` has its own row and place, repeated rows too.
+    shards are uneven, and stored there as a new version if it changed. A version
+    whose write was stopped is passed over, and an empty table stores none. Each
+    row of ``docs`` has its own row and place, repeated rows too.
     """
     spark = docs.sparkSession
     rows = slotted(docs)
     totals = {r["_slot"]: r for r in rows.groupBy("_slot").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
-    version, before = stored_map(spark, map_path)
+    before = stored_map(spark, map_path)
     now = before | edited_map({slot: r["size"] for slot, r in totals.items()}, shards, before)
-    if now != before or version < 0:
-        (spark.createDataFrame(sorted(now.items()), "slot int, shard int").coalesce(1)
-         .write.parquet(f"{map_path}/version={version + 1}"))
+    if now != before:
+        publish(spark.createDataFrame(sorted(now.items()), "slot int, shard int").coalesce(1), map_path)
     begins, ends = [], dict.fromkeys(range(shards), 0)
     for slot in sorted(totals):
         begins.append((slot, now[slot], ends[now[slot]]))

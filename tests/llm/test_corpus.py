@@ -268,3 +268,21 @@ def test_pipeline_stages_accept_odd_and_empty_tables(docs, spark, tmp_path):
         for _, stage in corpus_pipeline.STAGES:
             columns, left = left.columns, stage(spark, left, str(tmp_path))
         assert left.count() <= table.count() and columns == ["doc_id", "text", "source", "n_chars"]
+
+
+def test_shards_after_an_empty_table_and_a_stopped_write(spark, tmp_path):
+    path, schema = str(tmp_path / "map"), "doc_id bigint, text string"
+    assert sharding.assign_shards(spark.createDataFrame([], schema), path, 4).collect() == []
+    docs = spark.createDataFrame([(i, "x" * (i % 9)) for i in range(300)], schema)
+    for stopped in ("0", "1"):
+        (tmp_path / "map" / f"version={stopped}" / "_temporary").mkdir(parents=True)
+        assert len(sharding.assign_shards(docs, path, 4).collect()) == 300
+    placed = {r.doc_id: r.shard for r in sharding.assign_shards(docs, path, 4).collect()}
+    assert placed == {r.doc_id: r.shard for r in sharding.assign_shards(docs.unionAll(docs.limit(0)), path, 4).collect()}
+
+
+def test_documents_without_an_id_or_with_the_same_are_judged_on_their_own(spark):
+    good = [" ".join(f"{a}{b}" for b in range(12)) for a in ("up", "down", "left")]
+    rows = [(None, good[0]), (None, good[1]), (None, "too short"), (None, None), (7, good[2]), (7, "short too"), (7, good[2])]
+    kept = quality_rules.apply_quality(spark.createDataFrame([(*r, "h") for r in rows], "doc_id bigint, text string, source string"))
+    assert sorted(r.text for r in kept.collect()) == sorted([*good, good[2]])
