@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from factlens.llm.token_counts import CHUNK, PRETOKEN
 
 #: Remembered words (some 350 bytes each) and pairs of entries in each Python worker; further ones are worked out anew.
-WORDS, PAIRS = 250_000, 600_000
+WORDS, PAIRS = 150_000, 300_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
