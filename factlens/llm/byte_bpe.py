@@ -11,6 +11,7 @@ whose neighbours all agree is exactly what the merges would produce.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -23,6 +24,8 @@ from factlens.llm.token_counts import CHUNK, PRETOKEN
 
 #: Remembered words (some 350 bytes each) and pairs of entries in each Python worker; further ones are worked out anew.
 WORDS, PAIRS = 150_000, 300_000
+#: Bytes of a pre-token whose entries are held at once, and the mark of a position whose entries were not looked up yet.
+BLOCK, UNSEEN = 1 << 16, (1 << 32) - 1
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -63,12 +66,11 @@ class _Words(dict):
     def __init__(self, encoder: Encoder):
         super().__init__()
         self.encoder = encoder
-        self.packed = {rank: rank.to_bytes(4, "little") for rank in encoder.entries}
 
     def __missing__(self, word: str) -> bytes:
         parts = [] if word.isalpha() or word[1:].isalpha() and word[0] == " " else PRETOKEN.findall(word)
         if len(parts) < 2:
-            ids = b"".join(map(self.packed.__getitem__, self.encoder.encode_piece(word.encode())))
+            ids = self.encoder.encode_piece(word.encode()).tobytes()
         else:
             ids = b"".join(map(self.__getitem__, parts))
         if len(self) < WORDS and len(word) <= 64:
@@ -87,22 +89,40 @@ class Encoder:
             if len(entry) == 1 or merged(entry, self.ranks) == [rank]:  # others never come out of the merges
                 self.found.add_word(entry.decode("latin-1"), (rank, len(entry)))
         self.found.make_automaton()
+        self.longest = max(map(len, self.ranks))
         self.agree = _Agreement(self.ranks, self.entries)
         self.words = _Words(self)
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """Token ids of one pre-token."""
+    def _choices(self, letters: str, block: int) -> list[list[tuple[int, int]]]:
+        """Entries that begin at each position of one block of a pre-token, the shortest first."""
+        first = block * BLOCK
+        last = min(first + BLOCK, len(letters))
+        choices: list[list[tuple[int, int]]] = [[] for _ in range(first, last)]
+        for end, entry in self.found.iter(letters, first, min(last + self.longest, len(letters))):
+            start = end + 1 - entry[1]
+            if start < last:
+                choices[start - first].append(entry)
+        return choices
+
+    def encode_piece(self, piece: bytes) -> array:
+        """Token ids of one pre-token.
+
+        Entries are looked up block by block, so a pre-token of many megabytes
+        needs little more memory than its ids.
+        """
         if piece in self.ranks:
-            return [self.ranks[piece]]
-        choices: list[list[tuple[int, int]]] = [[] for _ in piece]  # by start, the shortest first
-        for end, entry in self.found.iter(piece.decode("latin-1")):
-            choices[end + 1 - entry[1]].append(entry)
-        agree, size, at = self.agree, len(piece), 0
-        tokens: list[int] = []
-        starts, untried = [0], [len(choices[0])]
+            return array("I", [self.ranks[piece]])
+        letters, agree, size, at = piece.decode("latin-1"), self.agree, len(piece), 0
+        block, choices = 0, self._choices(letters, 0)
+        tokens, untried = array("I"), array("I", [len(choices[0])])
         dead = set()  # positions from which no sequence reaches the end
         while at < size:
-            here, i = choices[at], untried[-1]
+            if at // BLOCK != block:
+                block = at // BLOCK
+                choices = self._choices(letters, block)
+                if untried[-1] == UNSEEN:
+                    untried[-1] = len(choices[at - block * BLOCK])
+            here, i = choices[at - block * BLOCK], untried[-1]
             while i:
                 i -= 1
                 rank, length = here[i]
@@ -113,15 +133,12 @@ class Encoder:
                     tokens.append(rank)
                     untried[-1] = i
                     at = end
-                    starts.append(at)
-                    untried.append(len(choices[at]) if at < size else 0)
+                    untried.append(len(choices[at - block * BLOCK]) if at < size and at // BLOCK == block else UNSEEN)
                     break
             else:
                 dead.add(at)
-                starts.pop()
                 untried.pop()
-                tokens.pop()
-                at = starts[-1]
+                at -= len(self.entries[tokens.pop()])
         return tokens
 
     def encode(self, text: str) -> bytes:

@@ -225,7 +225,9 @@ def _described_lengths(benchmark: DataFrame) -> list[int]:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without a word that is hit; columns stay as they are.
 
-    Documents are told apart by id, so those without one are not tested and stay.
+    Every row is tested on its own text, also if it has no id or shares one.
     """
-    hit = benchmark_hits(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(hit, docs["doc_id"] == hit["_id"], "left_anti")
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    hit = (benchmark_hits(docs.select(row.alias("doc_id"), "text"), benchmark).where("n_hit > 0")
+           .select(F.col("doc_id").alias("_row")).distinct())
+    return docs.join(hit, row.eqNullSafe(hit["_row"]), "left_anti")

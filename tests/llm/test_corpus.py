@@ -286,3 +286,22 @@ def test_documents_without_an_id_or_with_the_same_are_judged_on_their_own(spark)
     rows = [(None, good[0]), (None, good[1]), (None, "too short"), (None, None), (7, good[2]), (7, "short too"), (7, good[2])]
     kept = quality_rules.apply_quality(spark.createDataFrame([(*r, "h") for r in rows], "doc_id bigint, text string, source string"))
     assert sorted(r.text for r in kept.collect()) == sorted([*good, good[2]])
+
+
+def test_contaminated_rows_without_an_id_or_with_a_shared_one_go_alone(spark):
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(None, passage), (None, "a clean text"), (None, None), (7, f"so {passage} then"), (7, "clean too"), (8, passage), (9, "")]
+    left = decontamination.drop_contaminated(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                                             spark.createDataFrame([(1, passage)], "item_id bigint, text string"))
+    assert sorted(map(str, left.collect())) == sorted(map(str, spark.createDataFrame(
+        [rows[i] for i in (1, 2, 4, 6)], "doc_id bigint, text string").collect()))
+
+
+def test_words_longer_than_a_block_are_encoded_alike(tokenizer_dir, monkeypatch):
+    with open(os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        encoder = byte_bpe.Encoder(file.read())
+    pick = random.Random(2)
+    words = ["".join(pick.choices("abcdeinrstuoé日語", k=pick.randint(20, 200))).encode() for _ in range(200)]
+    whole = [encoder.encode_piece(w) for w in words]
+    monkeypatch.setattr(byte_bpe, "BLOCK", 7)
+    assert [encoder.encode_piece(w) for w in words] == whole
