@@ -7,21 +7,26 @@ and every other token with a digit or an ``@`` become nodes of a conditional
 random field. Neighbouring nodes are linked, and so are mentions
 of the same or a similar token, however far apart. Loopy message passing over
 these links gives all mentions of one thing the same label within a document.
+Repetition alone is no evidence: a label can only spread from a mention that a
+rule has found.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents, at most, from which the field's potentials are learned.
+#: Documents, about, from which the field's potentials are learned.
 SAMPLE = 5000
 #: How often a token that no rule covers is personal data, before its links are looked at.
 MISSED = 0.02
@@ -99,7 +104,9 @@ class Node(NamedTuple):
 
 def _node(text: str, start: int, end: int, label: int | None) -> Node:
     token = text[start:end]
-    shape = re.sub(r"[0-9]+", lambda d: f"9{min(len(d[0]), 20)}", re.sub(r"[^\W\d_]+", "a", token))[:40]
+    shape = re.sub(r"[0-9]+", lambda d: f"9{min(len(d[0]), 20)}", re.sub(r"[^\W\d_]+", "a", token))
+    if len(shape) > 40:
+        shape = xxhash.xxh64_hexdigest(shape.encode())
     digits = _digits(token)
     return Node(start, end, shape, digits[-7:] if len(digits) >= 7 and "@" not in token else token.casefold(), label)
 
@@ -159,7 +166,10 @@ def nodes(text: str, spans: list[Span]) -> list[Node]:
 
 
 def links(found: list[Node]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Links between neighbours, and from each mention to the next one of the same or a similar token."""
+    """Links between neighbours, and from each mention to the next one of the same or a similar token.
+
+    Neighbours that are such mentions have only the second link.
+    """
     last: dict[str, int] = {}
     skips = []
     for i, node in enumerate(found):
@@ -167,7 +177,8 @@ def links(found: list[Node]) -> tuple[list[tuple[int, int]], list[tuple[int, int
             if node.same in last:
                 skips.append((last[node.same], i))
             last[node.same] = i
-    return list(pairwise(range(len(found)))), skips
+    linked = set(skips)
+    return [pair for pair in pairwise(range(len(found))) if pair not in linked], skips
 
 
 class Potentials(NamedTuple):
@@ -179,8 +190,19 @@ class Potentials(NamedTuple):
     skip: list[list[float]]
 
 
-def learn(texts: list[str]) -> Potentials:
-    """Potentials from the rules' labels on sample texts, by smoothed relative frequency.
+def evidence(text: str) -> Counter[tuple[str, str, int]]:
+    """How often the rules give a text's shapes, neighbours and linked mentions which labels: (table, row, label)."""
+    found = nodes(text, rule_spans(text))
+    marks = [len(KINDS) if n.label is None else n.label for n in found]
+    chain, skip = links(found)
+    seen = Counter(("shape", node.shape, mark) for node, mark in zip(found, marks, strict=True))
+    seen.update(("chain", str(marks[a]), marks[b]) for a, b in chain)
+    seen.update(("skip", str(marks[a]), marks[b]) for a, b in skip if found[a].label is not None and found[b].label is not None)
+    return seen
+
+
+def learn(counts: Iterable[tuple[str, str, int, int]]) -> Potentials:
+    """Potentials from the evidence of sample texts (table, row, label, count), by smoothed relative frequency.
 
     A token that no rule covers is personal data only if the rules have missed
     it, which is taken to be rare (``MISSED``); of which kind depends on how the
@@ -188,16 +210,12 @@ def learn(texts: list[str]) -> Potentials:
     """
     labels = len(KINDS) + 1
     shapes: dict[str, np.ndarray] = {}
-    chain, skip = np.ones((labels, labels)), np.ones((labels, labels)) + SAME * np.eye(labels)
-    for text in texts:
-        found = nodes(text, rule_spans(text))
-        marks = [labels - 1 if n.label is None else n.label for n in found]
-        for node, mark in zip(found, marks, strict=True):
-            shapes.setdefault(node.shape, np.zeros(labels))[mark] += 1
-        for table, pairs in zip((chain, skip), links(found), strict=True):
-            for a, b in pairs:
-                if table is chain or found[a].label is not None and found[b].label is not None:
-                    table[marks[a], marks[b]] += 1
+    tables = {"chain": np.ones((labels, labels)), "skip": np.ones((labels, labels)) + SAME * np.eye(labels)}
+    for table, row, label, count in counts:
+        if table == "shape":
+            shapes.setdefault(row, np.zeros(labels))[label] += count
+        else:
+            tables[table][int(row), label] += count
 
     def own(counts: np.ndarray) -> list[float]:
         kinds = (counts[:-1] + 1) / (counts[:-1].sum() + labels - 1)
@@ -208,17 +226,21 @@ def learn(texts: list[str]) -> Potentials:
         lift = table / table.sum(1, keepdims=True) / usual  # of each label, given that of the other end
         return (np.log(lift * lift.T) / 2).tolist()
 
-    return Potentials({k: own(v) for k, v in shapes.items()}, own(np.zeros(labels)), shared(chain), shared(skip))
+    return Potentials({k: own(v) for k, v in shapes.items()}, own(np.zeros(labels)), shared(tables["chain"]), shared(tables["skip"]))
 
 
-def consistent_labels(found: list[Node], potentials: Potentials, rounds: int = 12) -> list[int]:
-    """The most probable label of each node after loopy sum-product message passing."""
+def consistent_labels(found: list[Node], potentials: Potentials) -> list[int]:
+    """The most probable label of each node after loopy sum-product message passing.
+
+    It ends when the messages have settled, or have had time to cross all nodes.
+    """
     labels = len(KINDS) + 1
     own = np.array([potentials.shapes.get(n.shape, potentials.unseen) for n in found])
+    known = {n.same for n in found if n.label is not None}
     for i, node in enumerate(found):
-        if node.label is not None:  # what a rule has found is certain
+        if node.label is not None or node.same not in known:  # certain: found by a rule, or no mention of what a rule has found
             own[i] = -30.0
-            own[i, node.label] = 0.0
+            own[i, labels - 1 if node.label is None else node.label] = 0.0
     chain, skip = links(found)
     ends = np.array(chain + skip, np.int64).reshape(-1, 2)
     tables = np.exp(np.array([potentials.chain] * len(chain) + [potentials.skip] * len(skip)).reshape(-1, labels, labels))
@@ -227,7 +249,7 @@ def consistent_labels(found: list[Node], potentials: Potentials, rounds: int = 1
     back = np.roll(np.arange(len(source)), len(ends))
     messages = np.zeros((len(source), labels))
     belief = own
-    for _ in range(rounds):
+    for _ in range(len(found) + 20):
         out = belief[source] - messages[back]
         out = np.exp(out - out.max(1, keepdims=True))
         new = np.log(np.einsum("el,elm->em", out, tables) + 1e-300)
@@ -244,7 +266,7 @@ def consistent_labels(found: list[Node], potentials: Potentials, rounds: int = 1
 def all_spans(text: str, potentials: Potentials) -> tuple[list[Span], list[Span]]:
     """The rules' spans, and those together with what the random field adds."""
     base = rule_spans(text)
-    if not _MARK.search(text):
+    if not base:
         return base, base
     found = nodes(text, base)
     if all(n.label is not None for n in found):
@@ -259,15 +281,30 @@ def written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[s.kind]}:{s.start}:{s.end}" for s in spans)
 
 
+def _sample_evidence(docs: DataFrame, sample: int) -> list[tuple[str, str, int, int]]:
+    """The summed evidence of the drawn documents; only counts by shape and label leave the executors."""
+    @F.arrow_udf("array<struct<table:string,row:string,label:int,count:bigint>>")
+    def observe(column: pa.Array) -> pa.Array:
+        found = [[{"table": t, "row": row, "label": label, "count": n} for (t, row, label), n in evidence(text.as_py()).items()]
+                 for text in column]
+        return pa.array(found, pa.list_(pa.struct(
+            {"table": pa.string(), "row": pa.string(), "label": pa.int32(), "count": pa.int64()})))
+
+    share = min(1.0, sample / max(1, docs.count()))
+    drawn = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]")).where(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40))))
+    return [tuple(r) for r in drawn.select(F.inline(observe("text"))).groupBy("table", "row", "label").agg(F.sum("count")).collect()]
+
+
 def find_personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``docs`` with counts of the rules' spans, those spans and all spans as text.
 
-    The potentials are learned from at most ``sample`` documents that hold a
-    digit or ``@``. One row per input row, whatever its id; NULL counts as an
-    empty text. Input columns that have the names of the added ones are replaced.
+    The potentials are learned from about ``sample`` documents, drawn by a hash
+    of id and text, so that they are the same on every run. One row per input row,
+    whatever its id; NULL counts as an empty text. Input columns that have the
+    names of the added ones are replaced.
     """
-    texts = docs.select("text").where(F.col("text").rlike("[0-9@]")).limit(sample)
-    shared = SparkSession.active().sparkContext.broadcast(learn([r.text for r in texts.toLocalIterator()])._asdict())
+    shared = SparkSession.active().sparkContext.broadcast(learn(_sample_evidence(docs, sample))._asdict())
 
     @F.arrow_udf("struct<counts:array<bigint>,base:string,spans:string>")
     def find(column: pa.Array) -> pa.Array:

@@ -67,9 +67,14 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs, tokenizer_dir
         assert rows[i].decoded == (text or "").encode() and rows[i].n_tokens == len(rows[i].token_ids) // 4
 
 
+def _learned(texts) -> personal_data.Potentials:
+    counts = sum(map(personal_data.evidence, texts), Counter())
+    return personal_data.learn((*key, n) for key, n in counts.items())
+
+
 def test_random_field_completes_a_later_mention():
     full = [f"call +1 (017) 555-{i:04} or 555-{i:04} today" for i in range(50)]
-    potentials = personal_data.learn(full)
+    potentials = _learned(full)
     base, spans = personal_data.all_spans(full[7] + " and 1234567 too", potentials)
     assert personal_data.written(base) == "phone:5:22"
     assert personal_data.written(spans) == "phone:5:22,phone:26:34"
@@ -77,13 +82,27 @@ def test_random_field_completes_a_later_mention():
 
 @pytest.mark.parametrize("later", ["555 123 4567", "(555) 123-4567", "555.123.4567", "555-123-4567", "(0555) 123 4567", "123 4567"])
 def test_later_mentions_in_digit_groups_are_found_whole(later):
-    potentials = personal_data.learn([f"call +1 (017) 555-{i:04} or 555-{i:04} today" for i in range(50)])
+    potentials = _learned([f"call +1 (017) 555-{i:04} or 555-{i:04} today" for i in range(50)])
     text = f"call +1 (555) 123-4567 now, or {later} on 12 13 days"  # made-up numbers
     start = text.index(", or ") + 5
     assert personal_data.written(personal_data.all_spans(text, potentials)[1]) == f"phone:5:22,phone:{start}:{start + len(later)}"
     assert personal_data.grouped_mentions(text + ", not 555 765 4321", personal_data.rule_spans(text)) == [(start, start + len(later))]
 
 
+def test_repetition_alone_is_no_personal_data():
+    potentials = _learned([f"call +1 (017) 555-{i:04} or 555-{i:04}, host 10.1.2.{i}" for i in range(50)])
+    for token in ("ISBN-9780306406157", "build-20260115", "20260115"):  # made-up identifiers
+        for text in (f"{token} " * 9, f"call +1 (017) 555-7713 {token} {token} 10.0.0.1 {token} {token}"):
+            base, spans = personal_data.all_spans(text, potentials)
+            assert spans == base
+
+
+def test_every_one_of_many_later_mentions_is_found():
+    potentials = _learned([f"call +1 (017) 555-{i:04} or 555-{i:04} today" for i in range(50)])
+    text = "call +1 (017) 555-7713" + " or word2 555-7713" * 400  # a made-up number
+    assert len(personal_data.all_spans(text, potentials)[1]) == 401
+
+
 def test_personal_data_rules(docs):
     rows = _by_id(personal_data.find_personal_data(docs))
     last = rows[len(_texts()) - 1]
