@@ -45,38 +45,39 @@ def _matches(text: Column, kind: str) -> Column:
 
 
 def credential_parts(docs: DataFrame) -> DataFrame:
-    """doc_id, kind (its place in KINDS), start and end of every part; code points, end exclusive.
+    """doc_id, text_hash, kind (its place in KINDS), start and end of every part; code points, end exclusive.
 
     A document without any part has a row of NULLs, as has a match that is too short to count.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    matches = docs.select("doc_id", F.explode_outer(F.concat(*(_matches(text, kind) for kind in KINDS))).alias("_m"))
-    matches = matches.repartition("doc_id").distinct()  # a repeated row counts once; what follows keeps this partitioning
-    before = Window.partitionBy("doc_id", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    matches = docs.select("doc_id", F.xxhash64(text).alias("text_hash"),
+                          F.explode_outer(F.concat(*(_matches(text, kind) for kind in KINDS))).alias("_m"))
+    matches = matches.repartition("doc_id", "text_hash").distinct()  # a repeated row counts once; what follows keeps this partitioning
+    before = Window.partitionBy("doc_id", "text_hash", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.coalesce("length", F.lit(0))).over(before).cast("int")
-    return (matches.select("doc_id", "_m.*").withColumn("end", end)
-            .select("doc_id", F.when(F.col("counts"), F.col("kind")).alias("kind"),
+    return (matches.select("doc_id", "text_hash", "_m.*").withColumn("end", end)
+            .select("doc_id", "text_hash", F.when(F.col("counts"), F.col("kind")).alias("kind"),
                     (F.col("end") - F.col("length")).alias("start"), "end"))
 
 
 def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """doc_id, the rules' spans (base) and all reported spans (spans), as arrays of (start, kind, end) in order.
 
-    One row per id, which must name one text: a repeated row counts once. Rows
-    without an id share one result. NULL counts as an empty text. A
-    weak part is reported if an identifier and a secret begin within ``scope``
+    One row per id and text: a repeated row counts once, and different texts
+    without an id, or with the same one, have a row each. NULL counts as an
+    empty text. A weak part is reported if an identifier and a secret begin within ``scope``
     code points of it, itself included.
     """
     role = F.element_at(F.array(*(F.lit((RULES | WEAK)[k][3]) for k in KINDS)), F.col("kind") + 1)
-    around = Window.partitionBy("doc_id").orderBy("start").rangeBetween(-scope, scope)
+    around = Window.partitionBy("doc_id", "text_hash").orderBy("start").rangeBetween(-scope, scope)
     near = lambda name: F.max(F.coalesce(role == name, F.lit(False))).over(around)
     judged = (credential_parts(docs)
               .withColumn("strong", F.col("kind") < len(RULES))
               .withColumn("complete", near("identifier") & near("secret")))
     span = F.struct("start", "kind", "end")
     spans = lambda which: F.sort_array(F.collect_set(F.when(which, span)))
-    return judged.groupBy("doc_id").agg(spans(F.col("strong")).alias("base"),
-                                        spans(F.col("strong") | F.col("complete")).alias("spans"))
+    return judged.groupBy("doc_id", "text_hash").agg(
+        spans(F.col("strong")).alias("base"), spans(F.col("strong") | F.col("complete")).alias("spans")).drop("text_hash")
 
 
 def written(spans: Column) -> Column:

@@ -324,3 +324,24 @@ def test_words_longer_than_a_block_are_encoded_alike(tokenizer_dir, monkeypatch)
     whole = [encoder.encode_piece(w) for w in words]
     monkeypatch.setattr(byte_bpe, "BLOCK", 7)
     assert [encoder.encode_piece(w) for w in words] == whole
+
+
+def test_credentials_of_rows_without_an_id_stand_in_their_own_text(spark):
+    rows = [(None, "secret=abcdefgh"), (None, "so token: 12345678"), (None, None), (3, "password=qwertyui"), (3, "x")]  # made up
+    found = credentials.find_credentials(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted((r.doc_id or 0, r.spans) for r in found.withColumn("spans", credentials.written("spans")).collect()) == [
+        (0, ""), (0, "assign:0:15"), (0, "assign:3:18"), (3, ""), (3, "assign:0:17")]
+
+
+def test_credential_rules_equal_a_plain_search(spark):
+    pick = random.Random(8)
+    parts = ["secret", "Token", "api_key", "=", ": ", '"', "AKIA", "QWERTY1234567890", "deadbeef0123456789abcdef", "é𝔘", " ", "\n", "abc12."]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 30))) for _ in range(300)]  # made-up credentials
+    rules = {"assign": (r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+             "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    found = _by_id(credentials.find_credentials(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+                   .withColumn("base", credentials.written("base")))
+    for i, text in enumerate(texts):
+        spans = sorted((m.start(), kind, m.end()) for kind, (pattern, group, least) in enumerate(rules.values())
+                       for m in re.finditer(pattern, text) if len(m[group]) >= least)
+        assert found[i].base == ",".join(f"{list(rules)[k]}:{a}:{b}" for a, k, b in spans)
