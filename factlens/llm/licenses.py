@@ -37,12 +37,26 @@ _CC = {
     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+#: Names that one-line notices use for other licences.
+_NAMED = {
+    "MIT": ("MIT License",), "ISC": ("ISC License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "Apache-2.0": ("Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License, Version 2.0"),
+}
 _CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
 
-def _families() -> dict[str, str]:
+def _families() -> dict[str, str | tuple[str, ...]]:
     """Templates of the licences whose versions share their wording."""
-    out = {}
+    out: dict[str, str | tuple[str, ...]] = {}
+    for key, names in _NAMED.items():
+        out[f"{key} notice"] = tuple(f"{verb} under the {name}." for name in names
+                                     for verb in ("Licensed", "Released", "Distributed", "Available"))
+    for key in (*_GNU, *_NAMED, *(f"CC-{key}-{version}" for key in _CC for version in _CC_VERSIONS), "CC0-1.0", "Unlicense"):
+        out[f"{key} identifier"] = f"SPDX-License-Identifier: {key}"
     for key, (name, version, date, years) in _GNU.items():
         out[f"{key} notice"] = f"This work is licensed under the GNU {name}, version {version}."
         out[f"{key} header"] = (
@@ -63,7 +77,6 @@ def _families() -> dict[str, str]:
 
 #: Notices, header paragraphs and openings of common licences.
 TEMPLATES = _families() | {
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required "
@@ -71,8 +84,9 @@ TEMPLATES = _families() | {
         "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
     "Apache-2.0 text": (
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, "
-        "AND DISTRIBUTION"),
-    "MIT notice": "Released under the MIT License.",
+        "AND DISTRIBUTION",
+        "\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 "
+        "through 9 of this document."),
     "MIT permission": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
@@ -115,8 +129,12 @@ TEMPLATES = _families() | {
 
 
 def _shingles(text: Column) -> Column:
-    """Hashes of the five-word shingles, in order, by letters and digits only."""
-    words = F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    """Hashes of the five-word shingles, in order, by letters and digits only.
+
+    The mark before a licence identifier gets a fourth word, so that it and the shortest identifier fill a shingle.
+    """
+    marked = F.replace(F.lower(text), F.lit("spdx-license-identifier:"), F.lit("spdx-license-identifier is "))
+    words = F.btrim(F.regexp_replace(marked, r"[^\p{L}\p{N}]+", " "))
     pattern = "(?=(" + " ".join(["[^ ]++"] * SHINGLE) + "))[^ ]++ ?"
     return F.transform(F.regexp_extract_all(words, F.lit(pattern)), lambda shingle: F.xxhash64(shingle))
 
@@ -129,9 +147,10 @@ def _bands(shingles: Column) -> Column:
     return F.array(*(least((i * 0x9E3779B97F4A7C15 + (i << 59)) % (1 << 64) - (1 << 63)) for i in range(BANDS)))
 
 
-def _templates(spark: SparkSession, templates: Mapping[str, str]) -> list[tuple[str, int, list[int]]]:
-    """Name, window step and shingles of each template; the step is the next power of two."""
-    table = spark.createDataFrame(list(templates.items()), "license string, text string")
+def _templates(spark: SparkSession, templates: Mapping[str, str | tuple[str, ...]]) -> list[tuple[str, int, list[int]]]:
+    """Name, window step and shingles of each template's wordings; the step is the next power of two."""
+    wordings = [(name, text) for name, texts in templates.items() for text in ((texts,) if isinstance(texts, str) else texts)]
+    table = spark.createDataFrame(wordings, "license string, text string")
     rows = table.select("license", F.array_distinct(_shingles(F.col("text"))).alias("shingles")).collect()
     short = [r.license for r in rows if not r.shingles]
     if short:
@@ -139,11 +158,12 @@ def _templates(spark: SparkSession, templates: Mapping[str, str]) -> list[tuple[
     return [(r.license, 1 << (len(r.shingles) - 1).bit_length(), r.shingles) for r in rows]
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """doc_id, license, containment and first_word of each licence template found in a document.
 
-    ``templates`` maps names to texts; a few thousand at most, since their
-    shingles are part of the query. A match is left out if one with a higher
+    ``templates`` maps names to texts, or to several wordings; a few thousand at
+    most, since their shingles are part of the query. ``first_word`` counts
+    words of letters and digits from 0; SPDX-License-Identifier counts as four. A match is left out if one with a higher
     containment covers at least half of its place. A licence that stands in a text more than
     once has one row, for its best match. NULL and empty texts have none, rows
     that share an id have theirs together, and rows without an id are one document.
@@ -192,7 +212,7 @@ def _best_at_each_place(found: DataFrame) -> DataFrame:
     return runs.select("doc_id", F.inline(F.filter("all", lambda a: ~F.exists("all", lambda b: covers(a, b)))))
 
 
-def license_scan(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
+def license_scan(docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """doc_id, n_licenses and licenses (license, containment, first_word; by name) of every document."""
     found = (find_licenses(docs, templates).groupBy("doc_id")
              .agg(F.sort_array(F.collect_list(F.struct("license", "containment", "first_word"))).alias("licenses")))

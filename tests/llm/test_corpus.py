@@ -345,3 +345,17 @@ def test_credential_rules_equal_a_plain_search(spark):
         spans = sorted((m.start(), kind, m.end()) for kind, (pattern, group, least) in enumerate(rules.values())
                        for m in re.finditer(pattern, text) if len(m[group]) >= least)
         assert found[i].base == ",".join(f"{list(rules)[k]}:{a}:{b}" for a, k, b in spans)
+
+
+def test_common_notices_and_identifiers_are_found(spark):
+    texts = {
+        "Licensed under the MIT License.": ["MIT notice"], "Licensed under the BSD 3-Clause License.": ["BSD-3-Clause notice"],
+        "distributed under the Apache 2.0 license": ["Apache-2.0 notice"], "// SPDX-License-Identifier: MIT": ["MIT identifier"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0 identifier"],
+        "SPDX-License-Identifier: CC-BY-NC-SA-2.5": ["CC-BY-NC-SA-2.5 identifier"],
+        "SPDX-License-Identifier: none": [], "Licensed under the old licence": [],
+    }
+    rows = [(i, f"{before}{text}\n{before}") for before in ("", "some words " * 9) for i, text in
+            enumerate(texts, len(texts) * bool(before))]
+    found = _by_id(licenses.license_scan(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert [[x.license for x in found[i].licenses] for i in range(len(rows))] == [*texts.values()] * 2
