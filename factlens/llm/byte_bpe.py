@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, in time linear in the text.
 
-Bytes are mapped to Latin-1 characters, so that one Aho-Corasick automaton finds
-every vocabulary entry inside a pre-token. The encoder takes the longest entry
-at each position and steps back when it can't stand beside its left neighbour.
+Bytes are mapped to Latin-1 characters, so that an Aho-Corasick automaton finds
+the longest vocabulary entry at a position. The encoder takes it, or a shorter one
+if it can't stand beside its left neighbour, and steps back when none can.
 Two entries can stand side by side if merging their joined bytes by rank gives
 the same two entries again; that answer is remembered for each pair. A sequence
 whose neighbours all agree is exactly what the merges would produce.
@@ -24,8 +24,10 @@ from factlens.llm.token_counts import CHUNK, PRETOKEN
 
 #: Remembered words (some 350 bytes each) and pairs of entries in each Python worker; further ones are worked out anew.
 WORDS, PAIRS = 150_000, 300_000
-#: Bytes of a pre-token whose entries are held at once, and the mark of a position whose entries were not looked up yet.
-BLOCK, UNSEEN = 1 << 16, (1 << 32) - 1
+#: Bytes of a pre-token in which entries are looked up in one go.
+BLOCK = 64
+#: Stands for the rank of a merge that never happens.
+NEVER = 1 << 32
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -46,18 +48,70 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in parts]
 
 
+def edges(entry: bytes, ranks: dict[bytes, int], last: bool) -> tuple:
+    """The outermost part of an entry, the last or the first, while the entry is merged from its bytes.
+
+    Each part is followed by the highest rank among the merges made while it stood
+    there: a merge across the edge comes first only if its rank is lower.
+    """
+    parts, seen, limit = [entry[i:i + 1] for i in range(len(entry))], [], -1
+    while len(parts) > 1:
+        joins = [ranks.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        best = min(joins)
+        at = joins.index(best)
+        limit = max(limit, best)
+        if at == (len(joins) - 1 if last else 0):
+            seen += [parts[-1 if last else 0], limit]
+            limit = -1
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+    return (*seen, entry, NEVER)
+
+
 class _Agreement(dict):
-    """Whether two entries can stand side by side; a missing pair is worked out and remembered."""
+    """Whether two entries can stand side by side, by ``left << 32 | right``; a missing pair is worked out and remembered."""
 
     def __init__(self, ranks: dict[bytes, int], entries: dict[int, bytes]):
         super().__init__()
         self.ranks, self.entries = ranks, entries
-
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        known = merged(self.entries[pair[0]] + self.entries[pair[1]], self.ranks) == list(pair)
+        self.ends: dict[int, tuple] = {}
+        self.starts: dict[int, tuple] = {}
+
+    def _edges(self, known: dict[int, tuple], rank: int) -> tuple:
+        if rank not in known:
+            known[rank] = edges(self.entries[rank], self.ranks, known is self.ends)
+        return known[rank]
+
+    def __missing__(self, pair: int) -> bool:
+        """Both entries are merged at once, the lowest rank first, until a merge across their border would come first."""
+        left, right, ranks = self._edges(self.ends, pair >> 32), self._edges(self.starts, pair & 0xFFFFFFFF), self.ranks
+        i = j = 0
+        while True:
+            before, after = left[i + 1], right[j + 1]
+            across = ranks.get(left[i] + right[j], NEVER)
+            agree = across >= before or across > after  # of equal ranks, the leftmost merge comes first
+            if not agree or before == after == NEVER:
+                break
+            if before <= after:
+                i += 2
+            else:
+                j += 2
         if len(self) < PAIRS:
-            self[pair] = known
-        return known
+            self[pair] = agree
+        return agree
+
+
+class _Shorter(dict):
+    """The longest other entry that an entry begins with, as rank and length, or None; worked out when first asked for."""
+
+    def __init__(self, entries: dict[int, bytes], found: ahocorasick.Automaton):
+        super().__init__()
+        self.entries, self.found = entries, found
+
+    def __missing__(self, rank: int) -> tuple[int, int] | None:
+        letters = self.entries[rank].decode("latin-1")
+        starts = (letters[:n] for n in range(len(letters) - 1, 0, -1))
+        self[rank] = next((self.found.get(start) for start in starts if start in self.found), None)
+        return self[rank]
 
 
 class _Words(dict):
@@ -91,54 +145,39 @@ class Encoder:
         self.found.make_automaton()
         self.longest = max(map(len, self.ranks))
         self.agree = _Agreement(self.ranks, self.entries)
+        self.shorter = _Shorter(self.entries, self.found)
         self.words = _Words(self)
 
-    def _choices(self, letters: str, block: int) -> list[list[tuple[int, int]]]:
-        """Entries that begin at each position of one block of a pre-token, the shortest first."""
-        first = block * BLOCK
-        last = min(first + BLOCK, len(letters))
-        choices: list[list[tuple[int, int]]] = [[] for _ in range(first, last)]
-        for end, entry in self.found.iter(letters, first, min(last + self.longest, len(letters))):
-            start = end + 1 - entry[1]
-            if start < last:
-                choices[start - first].append(entry)
-        return choices
-
     def encode_piece(self, piece: bytes) -> array:
         """Token ids of one pre-token.
 
-        Entries are looked up block by block, so a pre-token of many megabytes
-        needs little more memory than its ids.
+        Only the entries taken so far are held: when one has to give way, the next
+        to try is the longest entry that it begins with.
         """
         if piece in self.ranks:
             return array("I", [self.ranks[piece]])
-        letters, agree, size, at = piece.decode("latin-1"), self.agree, len(piece), 0
-        block, choices = 0, self._choices(letters, 0)
-        tokens, untried = array("I"), array("I", [len(choices[0])])
+        letters, agree, shorter, size, at = piece.decode("latin-1"), self.agree, self.shorter, len(piece), 0
+        tokens, left, known = array("I"), None, 0  # the longest entries are at hand from here to before ``known``
         dead = set()  # positions from which no sequence reaches the end
         while at < size:
-            if at // BLOCK != block:
-                block = at // BLOCK
-                choices = self._choices(letters, block)
-                if untried[-1] == UNSEEN:
-                    untried[-1] = len(choices[at - block * BLOCK])
-            here, i = choices[at - block * BLOCK], untried[-1]
-            while i:
-                i -= 1
-                rank, length = here[i]
-                end = at + length
-                if end in dead:
-                    continue
-                if not tokens or agree[tokens[-1], rank]:
-                    tokens.append(rank)
-                    untried[-1] = i
-                    at = end
-                    untried.append(len(choices[at - block * BLOCK]) if at < size and at // BLOCK == block else UNSEEN)
+            if at >= known:
+                known = at + BLOCK
+                longest = self.found.iter_long(letters[at:known + self.longest])
+            _, choice = next(longest)
+            while True:
+                if choice is None:
+                    dead.add(at)
+                    gone = tokens.pop()
+                    at -= len(self.entries[gone])
+                    left = tokens[-1] if tokens else None
+                    choice, known = shorter[gone], 0
+                elif at + choice[1] in dead or left is not None and not agree[left << 32 | choice[0]]:
+                    choice, known = shorter[choice[0]], 0
+                else:
                     break
-            else:
-                dead.add(at)
-                untried.pop()
-                at -= len(self.entries[tokens.pop()])
+            left = choice[0]
+            tokens.append(left)
+            at += choice[1]
         return tokens
 
     def encode(self, text: str) -> bytes:

@@ -67,6 +67,16 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs, tokenizer_dir
         assert rows[i].decoded == (text or "").encode() and rows[i].n_tokens == len(rows[i].token_ids) // 4
 
 
+def test_words_are_encoded_as_merged_but_without_merging(tokenizer_dir, monkeypatch):
+    with open(os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        encoder = byte_bpe.Encoder(file.read())
+    draw = random.Random(5)
+    words = ["".join(draw.choices("aeinorstuhlé", k=draw.randint(2, 30))).encode() for _ in range(3000)]  # made-up words
+    expected = [byte_bpe.merged(word, encoder.ranks) for word in words]
+    monkeypatch.setattr(byte_bpe, "merged", None)  # merging each new pair of entries made rare words slow
+    assert [encoder.encode_piece(word).tolist() for word in words] == expected
+
+
 def _learned(texts) -> personal_data.Potentials:
     counts = sum(map(personal_data.evidence, texts), Counter())
     return personal_data.learn((*key, n) for key, n in counts.items())
